@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ..sources.model_tables import CollectedModels
 
 # Models with more nodes than this are scored in Arrow batches.
-EXPRESSION_NODE_LIMIT = 1500
+EXPRESSION_NODE_LIMIT = 64
 
 SCORE_COLUMNS = ["prediction", "probability_0", "probability_1"]
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -215,9 +215,12 @@ def usable_docs(models: CollectedModels, schema: T.StructType) -> list[int]:
 def score_with_expressions(df: DataFrame, models: CollectedModels, doc_id: int, key: str,
                            with_margin: bool = False) -> DataFrame:
     """doc_id, key, prediction, probability_0, probability_1 (and margin) for one model."""
-    inputs = input_columns(models, doc_id)
-    margin = margin_column(models, doc_id, inputs)
-    staged = df.select(F.col(key), margin.alias("_margin"))
+    rules = input_columns(models, doc_id)
+    # Evaluate each input rule once, then route the trees over the results.
+    names = {name: f"_in{i}" for i, name in enumerate(rules)}
+    prepared = df.select(F.col(key), *[rules[n].alias(a) for n, a in names.items()])
+    margin = margin_column(models, doc_id, {n: F.col(a) for n, a in names.items()})
+    staged = prepared.select(F.col(key), margin.alias("_margin"))
     link = link_columns(models, doc_id, F.col("_margin"))
     out = [F.lit(doc_id).cast("long").alias("doc_id"), F.col(key)] + [link[c].alias(c) for c in SCORE_COLUMNS]
     if with_margin:

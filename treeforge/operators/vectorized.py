@@ -261,6 +261,9 @@ def _nullable(values: np.ndarray) -> pa.Array:
 def score_in_arrow(df: DataFrame, models: CollectedModels, doc_ids: list[int], key: str,
                    with_margin: bool = False) -> DataFrame:
     """Score ``df`` with several models in one ``mapInArrow`` pass."""
+    from ..session import ship_package
+
+    ship_package(df.sparkSession)
     compiled = [compile_model(models, d) for d in doc_ids]
     needed = sorted({spec["name"] for m in compiled for spec in m.inputs})
     spark = df.sparkSession

@@ -41,17 +41,52 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     base = shared_dir(spark)
     path = f"{base}/treeforge/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
 
 
 def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
+    """The file-system path of a ``file:`` URI or plain path; None for other schemes."""
     if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/").replace("//", "/") if path.startswith("file://") else path[5:]
+        rest = path[len("file:"):]
+        while rest.startswith("//"):
+            rest = rest[1:]
+        return rest
     if "://" in path:
         return None
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on the executors (document parsing, Arrow scoring,
+    gradient statistics) need the package there; it is zipped into the shared
+    folder and registered with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = run_dir(spark, "pyfiles")
+    target = local_path(folder)
+    if target is None:
+        raise RuntimeError("the shared folder must be reachable as a file system path to ship the package")
+    archive = os.path.join(target, "treeforge.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(root):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("treeforge", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

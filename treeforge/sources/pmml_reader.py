@@ -430,7 +430,8 @@ def _parse_batches(batches):
         rows = []
         for doc_id, name, text in zip(pdf["doc_id"], pdf["doc_name"], pdf["pmml"]):
             rows.extend(_records(int(doc_id), name, text))
-        frame = pd.DataFrame(rows, columns=_RECORD_NAMES)
+        # Object columns keep None as NULL (lists included) instead of NaN.
+        frame = pd.DataFrame([[r.get(k) for k in _RECORD_NAMES] for r in rows], columns=_RECORD_NAMES, dtype=object)
         for col in ("doc_id", "trees", "position", "tree_id", "nodes", "depth", "node_id", "parent_id",
                     "sibling_order", "default_child"):
             frame[col] = frame[col].astype("Int64")
@@ -442,6 +443,9 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
     Each task parses whole documents; a document is model-sized.
     """
+    from ..session import ship_package
+
+    ship_package(docs.sparkSession)
     return docs.select("doc_id", "doc_name", "pmml").mapInPandas(_parse_batches, RECORD)
 
 
