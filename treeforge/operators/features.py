@@ -9,7 +9,11 @@ model-sized vocabularies and means to the executors.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -90,7 +94,7 @@ def category_indexer(labels: dict[str, list[str]], columns, suffix: str = "_idx"
     )
 
 
-class NominalSizes(Transformer):
+class NominalSizes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Mark index columns as nominal with a size but no value names.
 
     The indexer names each slot after its category, and MLlib's one-hot
@@ -98,12 +102,17 @@ class NominalSizes(Transformer):
     category.  Sizes alone are all the encoder needs.
     """
 
+    sizes = Param(Params._dummy(), "sizes", "JSON object: index column -> number of values",
+                  typeConverter=TypeConverters.toString)
+
     def __init__(self, sizes: dict[str, int] | None = None):
         super().__init__()
-        self.sizes = dict(sizes or {})
+        self._setDefault(sizes="{}")
+        if sizes is not None:
+            self._set(sizes=json.dumps({k: int(v) for k, v in sizes.items()}, sort_keys=True))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        for c, n in self.sizes.items():
+        for c, n in json.loads(self.getOrDefault(self.sizes)).items():
             df = df.withMetadata(c, {"ml_attr": {"type": "nominal", "num_vals": int(n), "name": c}})
         return df
 
@@ -177,6 +186,16 @@ def double_cast_stage(columns):
     return SQLTransformer(statement=f"SELECT * EXCEPT ({others}), {casts} FROM __THIS__")
 
 
+def indexer_labels(indexer: StringIndexerModel) -> dict[str, list[str]]:
+    """Each input column's labels in index order.
+
+    ``labelsArray`` comes back padded with NULLs to the longest column;
+    labels are never NULL, so the padding is dropped.
+    """
+    return {c: [v for v in labels if v is not None]
+            for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)}
+
+
 def as_arrays(df: DataFrame, columns) -> DataFrame:
     """Replace vector columns by ``array<double>`` columns."""
     return df.withColumns({c: vector_to_array(F.col(c)) for c in columns})

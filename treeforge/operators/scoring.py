@@ -213,23 +213,29 @@ def usable_docs(models: CollectedModels, schema: T.StructType) -> list[int]:
 
 
 def score_with_expressions(df: DataFrame, models: CollectedModels, doc_id: int, key: str,
-                           with_margin: bool = False) -> DataFrame:
-    """doc_id, key, prediction, probability_0, probability_1 (and margin) for one model."""
+                           with_margin: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """doc_id, key, prediction, probability_0, probability_1 (and margin) for one model.
+
+    Columns in ``keep`` are carried through unchanged.
+    """
+    keep = list(keep or [])
     rules = input_columns(models, doc_id)
     # Evaluate each input rule once, then route the trees over the results.
     names = {name: f"_in{i}" for i, name in enumerate(rules)}
-    prepared = df.select(F.col(key), *[rules[n].alias(a) for n, a in names.items()])
+    carried = [F.col(key)] + [F.col(c) for c in keep]
+    prepared = df.select(*carried, *[rules[n].alias(a) for n, a in names.items()])
     margin = margin_column(models, doc_id, {n: F.col(a) for n, a in names.items()})
-    staged = prepared.select(F.col(key), margin.alias("_margin"))
+    staged = prepared.select(*carried, margin.alias("_margin"))
     link = link_columns(models, doc_id, F.col("_margin"))
     out = [F.lit(doc_id).cast("long").alias("doc_id"), F.col(key)] + [link[c].alias(c) for c in SCORE_COLUMNS]
     if with_margin:
         out.append(F.col("_margin").cast("double").alias("margin"))
-    return staged.select(*out)
+    return staged.select(*out, *[F.col(c) for c in keep])
 
 
 def score_models(df: DataFrame, models: CollectedModels, key: str, doc_ids: list[int] | None = None,
-                 with_margin: bool = False, node_limit: int = EXPRESSION_NODE_LIMIT) -> DataFrame:
+                 with_margin: bool = False, node_limit: int = EXPRESSION_NODE_LIMIT,
+                 keep: list[str] | None = None) -> DataFrame:
     """Score ``df`` with every listed model: one row per model and input row.
 
     Small models become expressions; large ones share one Arrow pass.  The
@@ -241,14 +247,17 @@ def score_models(df: DataFrame, models: CollectedModels, key: str, doc_ids: list
     ids = doc_ids if doc_ids is not None else usable_docs(models, df.schema)
     small = [d for d in ids if models.node_count(d) <= node_limit]
     large = [d for d in ids if models.node_count(d) > node_limit]
-    parts = [score_with_expressions(df, models, d, key, with_margin) for d in small]
+    parts = [score_with_expressions(df, models, d, key, with_margin, keep) for d in small]
     if large:
-        parts.append(score_in_arrow(df, models, large, key, with_margin))
+        parts.append(score_in_arrow(df, models, large, key, with_margin, keep))
     if not parts:
         schema = f"doc_id bigint, {key} bigint, prediction double, probability_0 double, probability_1 double"
         if with_margin:
             schema += ", margin double"
-        return df.sparkSession.createDataFrame([], schema)
+        empty = df.sparkSession.createDataFrame([], schema)
+        for c in keep or []:
+            empty = empty.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
+        return empty
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

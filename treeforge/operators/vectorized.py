@@ -259,8 +259,12 @@ def _nullable(values: np.ndarray) -> pa.Array:
 
 
 def score_in_arrow(df: DataFrame, models: CollectedModels, doc_ids: list[int], key: str,
-                   with_margin: bool = False) -> DataFrame:
-    """Score ``df`` with several models in one ``mapInArrow`` pass."""
+                   with_margin: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Score ``df`` with several models in one ``mapInArrow`` pass.
+
+    Columns in ``keep`` are carried through unchanged.
+    """
+    keep = list(keep or [])
     from ..session import ship_package
 
     ship_package(df.sparkSession)
@@ -272,6 +276,7 @@ def score_in_arrow(df: DataFrame, models: CollectedModels, doc_ids: list[int], k
     fields += [T.StructField(c, T.DoubleType()) for c in ("prediction", "probability_0", "probability_1")]
     if with_margin:
         fields.append(T.StructField("margin", T.DoubleType()))
+    fields += [df.schema[c] for c in keep]
     schema = T.StructType(fields)
 
     def run(batches):
@@ -284,6 +289,8 @@ def score_in_arrow(df: DataFrame, models: CollectedModels, doc_ids: list[int], k
                         _nullable(pred), _nullable(p0), _nullable(p1)]
                 if with_margin:
                     cols.append(_nullable(margin))
+                cols += [batch.column(batch.schema.names.index(c)) for c in keep]
                 yield pa.RecordBatch.from_arrays(cols, names=schema.names)
 
-    return df.select(key, *[f"`{c}`" for c in needed]).mapInArrow(run, schema)
+    wanted = [key] + [c for c in keep if c != key] + [c for c in needed if c not in keep and c != key]
+    return df.select(*[f"`{c}`" for c in wanted]).mapInArrow(run, schema)
