@@ -28,18 +28,40 @@ def _counts_per_score(df: DataFrame, groups: list[str], label: str, score: str)
     )
 
 
-def _auc_from_counts(counts: DataFrame, groups: list[str], order: str, partitions: int) -> DataFrame:
-    """AUC per group from (groups, order, _pos, _neg), ties counting one half."""
-    ranged = counts.repartitionByRange(partitions, *[F.col(g) for g in groups], F.col(order)).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+def running_totals(df: DataFrame, groups: list[str], order: str, columns: list[str],
+                   partitions: int) -> DataFrame:
+    """Add ``<c>_before``: the sum of ``c`` over rows of the group with a smaller ``order``.
+
+    ``df`` holds one row per (groups, order).  Rows are cut into ranges of
+    ``order`` by approximate quantiles (a bounded list, fixed once on the
+    driver, so every branch of the plan sees the same ranges).  Each
+    (range, group) sums locally, and a small table of per-range totals
+    supplies the offsets, so no group has to fit in one task.
+    """
+    probs = [i / partitions for i in range(1, partitions)]
+    edges = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, 10_000).alias("e")).collect()[0]["e"]
+    edges = sorted(set(e for e in (edges or []) if e is not None))
+    bucket = F.lit(0)
+    if edges:
+        bucket = F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]),
+                                 lambda e: e <= F.col(order).cast("double")))
+    ranged = df.withColumn("_pid", bucket)
     local = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = ranged.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(local), F.lit(0)))
-    totals = ranged.groupBy("_pid", *groups).agg(F.sum("_neg").alias("_part_neg"))
+    with_local = ranged.withColumns({f"_{c}_local": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in columns})
+    totals = ranged.groupBy("_pid", *groups).agg(*[F.sum(c).alias(f"_{c}_part") for c in columns])
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_neg").over(earlier), F.lit(0))).drop("_part_neg")
+    offsets = totals.withColumns(
+        {f"_{c}_offset": F.coalesce(F.sum(f"_{c}_part").over(earlier), F.lit(0)) for c in columns}
+    ).drop(*[f"_{c}_part" for c in columns])
     joined = with_local.join(F.broadcast(offsets), on=["_pid", *groups], how="inner")
-    below = F.col("_offset") + F.col("_neg_before")
+    out = joined.withColumns({f"{c}_before": F.col(f"_{c}_offset") + F.col(f"_{c}_local") for c in columns})
+    return out.drop("_pid", *[f"_{c}_local" for c in columns], *[f"_{c}_offset" for c in columns])
+
+
+def _auc_from_counts(counts: DataFrame, groups: list[str], order: str, partitions: int) -> DataFrame:
+    """AUC per group from (groups, order, _pos, _neg), ties counting one half."""
+    joined = running_totals(counts, groups, order, ["_neg"], partitions)
+    below = F.col("_neg_before")
     contrib = F.col("_pos").cast("double") * (below.cast("double") + F.lit(0.5) * F.col("_neg").cast("double"))
     per_group = joined.groupBy(*groups).agg(
         F.sum("_pos").cast("long").alias("positives"),

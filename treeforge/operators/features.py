@@ -16,7 +16,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Vocabularies travel to every task inside the indexer; refuse absurd sizes.
@@ -52,6 +52,21 @@ def vocabulary_labels(vocab: DataFrame, columns: list[str] | tuple[str, ...]) ->
     return labels
 
 
+# Below this magnitude a sum of DECIMAL(38,10) values is exact.
+EXACT_SUM_LIMIT = 1e27
+
+
+def exact_mean(v: Column) -> Column:
+    """Mean of a double column from an exact decimal sum.
+
+    An exact sum does not depend on the order rows are added in, so the mean
+    is the same double on every run and every partitioning.  Values beyond
+    ``EXACT_SUM_LIMIT`` fall back to a floating-point average.
+    """
+    exact = F.sum(v.cast("decimal(38,10)")).cast("double") / F.count(v).cast("double")
+    return F.when(F.max(F.abs(v)) < F.lit(EXACT_SUM_LIMIT), exact).otherwise(F.avg(v))
+
+
 def numeric_means(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Per column: mean of values neither NULL nor NaN, with used and missing counts.
 
@@ -62,7 +77,7 @@ def numeric_means(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFr
         v = F.col(c).cast("double")
         usable = v.isNotNull() & ~F.isnan(v)
         aggs += [
-            F.avg(F.when(usable, v)).alias(f"{c}__mean"),
+            exact_mean(F.when(usable, v)).alias(f"{c}__mean"),
             F.count(F.when(usable, F.lit(1))).alias(f"{c}__used"),
             F.count(F.when(~usable | v.isNull(), F.lit(1))).alias(f"{c}__missing"),
         ]

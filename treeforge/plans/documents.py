@@ -113,6 +113,19 @@ def check_inputs(spark: SparkSession, fields: DataFrame, inputs: dict[str, T.Str
     return per.select("doc_id", "table_name", (F.size("missing_fields") == 0).alias("usable"), "missing_fields")
 
 
+def render_model_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted documents written back out from their model tables, one file per model."""
+    from ..sources.pmml_writer import render_documents
+
+    docs = load_documents(spark, base)
+    rendered = render_documents(docs.tables)
+    folder = run_dir(spark, "rendered_documents")
+    rendered.write.mode("overwrite").parquet(f"{folder}/table")
+    table = spark.read.parquet(f"{folder}/table")
+    table.write.mode("overwrite").partitionBy("doc_id").text(f"{folder}/files")
+    return table.select("doc_id", "pmml")
+
+
 def check_scoring_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Whether each accepted document can score txn_to_score and feature_rows."""
     docs = load_documents(spark, base)
