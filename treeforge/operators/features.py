@@ -99,14 +99,17 @@ def numeric_means(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFr
     return out.withColumn("mean", checked.cast("double"))
 
 
-def category_indexer(labels: dict[str, list[str]], columns, suffix: str = "_idx") -> StringIndexerModel:
-    """Index each category by its vocabulary position; unseen and NULL give k."""
-    return StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns],
-        inputCols=list(columns),
-        outputCols=[f"{c}{suffix}" for c in columns],
-        handleInvalid="keep",
-    )
+def category_indexer(labels: dict[str, list[str]], columns, suffix: str = "_idx") -> PipelineModel:
+    """Index each category by its vocabulary position; unseen and NULL give k.
+
+    One indexer per column: a multi-column indexer built from label lists of
+    different lengths pads the shorter lists, which would move their
+    unknown index.
+    """
+    return PipelineModel(stages=[
+        StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=f"{c}{suffix}", handleInvalid="keep")
+        for c in columns
+    ])
 
 
 class NominalSizes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -201,14 +204,17 @@ def double_cast_stage(columns):
     return SQLTransformer(statement=f"SELECT * EXCEPT ({others}), {casts} FROM __THIS__")
 
 
-def indexer_labels(indexer: StringIndexerModel) -> dict[str, list[str]]:
-    """Each input column's labels in index order.
-
-    ``labelsArray`` comes back padded with NULLs to the longest column;
-    labels are never NULL, so the padding is dropped.
-    """
-    return {c: [v for v in labels if v is not None]
-            for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)}
+def indexer_labels(model) -> dict[str, list[str]]:
+    """Labels in index order of every category indexer inside ``model`` (searched recursively)."""
+    out: dict[str, list[str]] = {}
+    if isinstance(model, StringIndexerModel):
+        cols = [model.getInputCol()] if model.isSet("inputCol") else model.getInputCols()
+        for c, labels in zip(cols, model.labelsArray):
+            out[c] = [v for v in labels if v is not None]
+    elif isinstance(model, PipelineModel):
+        for stage in model.stages:
+            out.update(indexer_labels(stage))
+    return out
 
 
 def as_arrays(df: DataFrame, columns) -> DataFrame:

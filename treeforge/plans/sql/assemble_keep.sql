@@ -19,9 +19,9 @@ WITH t AS (
     FROM (SELECT column_name, count(*) AS n FROM vocab GROUP BY column_name)
 )
 , means AS (
-    SELECT CAST(sum(CAST(amount AS DECIMAL(38,10))) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount) AS DOUBLE) / count(amount) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount)) AS ma,
-           CAST(sum(CAST(age AS DECIMAL(38,10))) FILTER (WHERE age IS NOT NULL AND NOT isnan(age) AS DOUBLE) / count(age) FILTER (WHERE age IS NOT NULL AND NOT isnan(age)) AS mg,
-           CAST(sum(CAST(days AS DECIMAL(38,10))) FILTER (WHERE days IS NOT NULL AND NOT isnan(days) AS DOUBLE) / count(days) FILTER (WHERE days IS NOT NULL AND NOT isnan(days)) AS md
+    SELECT CAST(sum(CAST(CASE WHEN amount IS NOT NULL AND NOT isnan(amount) THEN amount END AS DECIMAL(38,10))) AS DOUBLE) / count(CASE WHEN amount IS NOT NULL AND NOT isnan(amount) THEN amount END) AS ma,
+           CAST(sum(CAST(CASE WHEN age IS NOT NULL AND NOT isnan(age) THEN age END AS DECIMAL(38,10))) AS DOUBLE) / count(CASE WHEN age IS NOT NULL AND NOT isnan(age) THEN age END) AS mg,
+           CAST(sum(CAST(CASE WHEN days IS NOT NULL AND NOT isnan(days) THEN days END AS DECIMAL(38,10))) AS DOUBLE) / count(CASE WHEN days IS NOT NULL AND NOT isnan(days) THEN days END) AS md
     FROM (SELECT h.amount, h.age, h.days, regexp_replace(h.label, '^\s+|\s+$', '', 'g') AS txt FROM txn_history h)
     WHERE txt IS NOT NULL AND regexp_full_match(txt, '[+-]?[0-9]+(\.[0-9]+)?')
       AND trunc(TRY_CAST(txt AS DOUBLE)) IN (0, 1)

@@ -5,8 +5,8 @@ WITH g AS (
     SELECT value, row_number() OVER (ORDER BY rows DESC, value ASC) - 1 AS idx FROM g
 ), k AS (SELECT count(*) AS k FROM vocab),
 m AS (
-    SELECT CAST(sum(CAST(f1 AS DECIMAL(38,10))) FILTER (WHERE f1 IS NOT NULL AND NOT isnan(f1) AS DOUBLE) / count(f1) FILTER (WHERE f1 IS NOT NULL AND NOT isnan(f1)) AS m1,
-           CAST(sum(CAST(f3 AS DECIMAL(38,10))) FILTER (WHERE f3 IS NOT NULL AND NOT isnan(f3) AS DOUBLE) / count(f3) FILTER (WHERE f3 IS NOT NULL AND NOT isnan(f3)) AS m3
+    SELECT CAST(sum(CAST(CASE WHEN f1 IS NOT NULL AND NOT isnan(f1) THEN f1 END AS DECIMAL(38,10))) AS DOUBLE) / count(CASE WHEN f1 IS NOT NULL AND NOT isnan(f1) THEN f1 END) AS m1,
+           CAST(sum(CAST(CASE WHEN f3 IS NOT NULL AND NOT isnan(f3) THEN f3 END AS DECIMAL(38,10))) AS DOUBLE) / count(CASE WHEN f3 IS NOT NULL AND NOT isnan(f3) THEN f3 END) AS m3
     FROM feature_rows
 ), ix AS (
     SELECT r.row_id, coalesce(v.idx, k.k) AS i2, k.k,

@@ -29,7 +29,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ImputerModel, StringIndexerModel
+from pyspark.ml.feature import ImputerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,9 +69,8 @@ def fit_pipeline(train: DataFrame, settings: GbtSettings, rows: int | None = Non
 def preparation_fields(spark: SparkSession, prep: PipelineModel, doc_id: int,
                        missing_category: str | None = UNKNOWN) -> DataFrame:
     """Fields table of the exported model from the fitted preprocessing."""
-    indexer = next(s for s in prep.stages if isinstance(s, StringIndexerModel))
     imputer = next(s for s in prep.stages if isinstance(s, ImputerModel))
-    labels = feat.indexer_labels(indexer)
+    labels = feat.indexer_labels(prep)
     surrogate = imputer.surrogateDF.collect()[0].asDict()
     means = {c: surrogate[c] for c in NUM}
     return transaction_fields(spark, labels, means, missing_category=missing_category, doc_id=doc_id)
