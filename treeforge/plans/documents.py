@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,7 +172,9 @@ def score_transactions(spark: SparkSession, base: str, output: str | None = None
     """Scores of every transaction under every usable document, written as a table."""
     docs = load_documents(spark, base)
     scores = score_table(spark, docs, tables.txn_to_score(spark, base), "txn_id")
-    path = output or f"{shared_dir(spark)}/treeforge/scores/transactions"
+    # One output table per input folder: a rerun over the same input replaces its rows.
+    key = hashlib.sha256(base.encode()).hexdigest()[:16]
+    path = output or f"{shared_dir(spark)}/treeforge/scores/transactions/{key}"
     written = write_scores(scores, path)
     return written.select("doc_id", "txn_id", *scoring.SCORE_COLUMNS)
 
