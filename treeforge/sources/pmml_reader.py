@@ -303,7 +303,7 @@ def _parse_link(reg, classes, ens_output, target):
         raise _unsupported("regression tables must name both classes")
     neg_tab, neg_preds = by_class[negative]
     if neg_preds or _number(neg_tab.get("intercept", "0"), "intercept") != 0.0:
-        raise _unsupported("the reference class table must be empty")
+        raise _unsupported("the class-0 regression table must be empty")
     pos_tab, pos_preds = by_class[positive]
     if len(pos_preds) != 1:
         raise _unsupported("the link needs one numeric predictor")
