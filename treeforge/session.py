@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -66,8 +66,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Jobs that run Python on the executors (document parsing, Arrow scoring,
-    gradient statistics) need the package there; it is zipped into the shared
-    folder and registered with ``addPyFile``.
+    gradient statistics) need the package there.  The archive is built in a
+    folder of the driver's own; ``addPyFile`` hands it to every executor, so
+    the shared folder may be in any store.
     """
     import zipfile
 
@@ -76,17 +77,24 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = run_dir(spark, "pyfiles")
-    target = local_path(folder)
-    if target is None:
-        raise RuntimeError("the shared folder must be reachable as a file system path to ship the package")
-    archive = os.path.join(target, "treeforge.zip")
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="treeforge-py-")), "treeforge.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, dirnames, filenames in os.walk(root):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
             for name in filenames:
-                if name.endswith(".py"):
+                if not name.endswith(".pyc"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.join("treeforge", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    The result has no lineage: later steps read files that outlive a lost
+    executor, and nothing upstream runs twice.
+    """
+    path = f"{run_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
