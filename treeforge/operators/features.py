@@ -10,6 +10,7 @@ model-sized vocabularies and means to the executors.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -52,19 +53,20 @@ def vocabulary_labels(vocab: DataFrame, columns: list[str] | tuple[str, ...]) ->
     return labels
 
 
-# Below this magnitude a sum of DECIMAL(38,10) values is exact.
-EXACT_SUM_LIMIT = 1e27
+def scaled_means(df: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
+    """Mean of each double column as an aggregate that does not depend on the order of rows.
 
-
-def exact_mean(v: Column) -> Column:
-    """Mean of a double column from an exact decimal sum.
-
-    An exact sum does not depend on the order rows are added in, so the mean
-    is the same double on every run and every partitioning.  Values beyond
-    ``EXACT_SUM_LIMIT`` fall back to a floating-point average.
+    Values are summed as decimals, exactly, in a unit that suits the column:
+    a power of 2^64 no greater than its largest magnitude.  Usual columns have
+    the unit 1.
     """
-    exact = F.sum(v.cast("decimal(38,10)")).cast("double") / F.count(v).cast("double")
-    return F.when(F.max(F.abs(v)) < F.lit(EXACT_SUM_LIMIT), exact).otherwise(F.avg(v))
+    largest = df.agg(*[F.max(F.abs(v)).alias(name) for name, v in values.items()]).first()
+    means = {}
+    for name, v in values.items():
+        top = largest[name] if largest[name] and math.isfinite(largest[name]) else 1.0
+        unit = F.lit(2.0 ** max(-1024, 64 * ((math.frexp(top)[1] - 1) // 64)))
+        means[name] = F.sum((v / unit).cast("decimal(38,10)")).cast("double") / F.count(v).cast("double") * unit
+    return means
 
 
 def numeric_means(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
@@ -73,11 +75,12 @@ def numeric_means(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFr
     Evaluating the result fails when a column has no usable value.
     """
     aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
+    read = {c: F.col(c).cast("double") for c in columns}
+    means = scaled_means(df, {c: F.when(v.isNotNull() & ~F.isnan(v), v) for c, v in read.items()})
+    for c, v in read.items():
         usable = v.isNotNull() & ~F.isnan(v)
         aggs += [
-            exact_mean(F.when(usable, v)).alias(f"{c}__mean"),
+            means[c].alias(f"{c}__mean"),
             F.count(F.when(usable, F.lit(1))).alias(f"{c}__used"),
             F.count(F.when(~usable | v.isNull(), F.lit(1))).alias(f"{c}__missing"),
         ]

@@ -160,3 +160,15 @@ def export_fields(spark: SparkSession, base: str) -> DataFrame:
     means = {r["column_name"]: r["mean"] for r in feat.numeric_means(clean, TRANSACTIONS.numeric).collect()}
     fields = transaction_fields(spark, labels, means, missing_category=UNKNOWN)
     return fields.select("position", "name", "optype", "data_type", "categories", "missing_value", "invalid_value")
+
+
+def current_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """One row per transaction, its latest: replays count once and corrections replace what they correct.
+
+    Of several rows ingested last, the greatest by the other columns is taken.
+    Rows are compared whole, so values of different rows never mix.
+    """
+    rows = tables.txn_history(spark, base)
+    order = ["ingest_ts", "event_ts", "merchant", "channel", "amount", "age", "days", "label", "note"]
+    latest = rows.groupBy("txn_id").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select(*[F.col(c) if c == "txn_id" else F.col(f"latest.{c}") for c in rows.columns])

@@ -11,7 +11,7 @@ Tuning cost is kept down without changing what is computed:
   that fold (the grid touches only the classifier);
 - MLlib trees are deterministic without subsampling, so the 50-tree point of
   a (depth, step) pair is the first 50 trees of its 100-tree fit;
-- the six fits of a fold run concurrently, each a distributed job;
+- the fits of all folds run concurrently, each a distributed job;
 - held-out rows of a fold are scored by all twelve points in one Arrow pass,
   and every AUC is computed by one distributed aggregation.
 
@@ -187,28 +187,33 @@ def grid_table(spark: SparkSession, grid: Grid) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, folds: DataFrame, grid: Grid, folder: str, seed: int = 42,
-                   n_folds: int = 3, parallelism: int = 6) -> DataFrame:
+                   n_folds: int = 3, parallelism: int = 18) -> DataFrame:
     """Fold AUCs (grid_index, fold, auc) of every grid point, preprocessing refitted per fold."""
     points = grid.build()
     pairs = sorted({(d, s) for d, _, s in points})
     longest = {(d, s): max(n for dd, n, ss in points if (dd, ss) == (d, s)) for d, s in pairs}
-    results = []
+    results, prepared = [], []
     for f in range(n_folds):
         fit_part = folds.filter(F.col("fold") != f)
-        held = folds.filter(F.col("fold") == f)
         prep = feat.fit_preparation(fit_part, CAT, NUM, keep_unknown=True)
         n = fit_part.count()
         data = prep.transform(fit_part).select("label", "features").repartition(gbt.training_partitions(n, spark))
         data = data.persist()
         data.count()
+        prepared.append((prep, data))
 
-        def fit(pair):
-            d, s = pair
-            return pair, gbt.fit_gbt(data, GbtSettings(max_depth=d, max_iter=longest[pair], step_size=s, seed=seed))
+    def fit(task):
+        f, (d, s) = task
+        return gbt.fit_gbt(prepared[f][1], GbtSettings(max_depth=d, max_iter=longest[d, s], step_size=s, seed=seed))
 
-        with ThreadPoolExecutor(max_workers=min(parallelism, len(pairs))) as pool:
-            fitted = dict(pool.map(fit, pairs))
+    # Deep and long fits first, so that no long one is left alone at the end.
+    tasks = sorted(((f, pair) for f in range(n_folds) for pair in pairs), key=lambda t: (-t[1][0], -longest[t[1]], t[0]))
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        models_of = dict(zip(tasks, pool.map(fit, tasks)))
+    for f, (prep, data) in enumerate(prepared):
         data.unpersist()
+        held = folds.filter(F.col("fold") == f)
+        fitted = {pair: models_of[f, pair] for pair in pairs}
         slots = gbt.feature_slots(prep, CAT, NUM, keep_unknown=True)
         fields = preparation_fields(spark, prep, 0)
         parts = []
@@ -296,8 +301,11 @@ def cross_validate_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_gbt_document(spark: SparkSession, base: str) -> DataFrame:
-    """The tuned model and its preprocessing as one PMML document over raw columns."""
-    doc = tune_gbt(spark, base).document
+    """The model of fixed settings and its preprocessing as one PMML document over raw columns."""
+    clean = lab.clean_labels(tables.txn_history(spark, base))
+    folder = run_dir(spark, "gbt_document")
+    exported = export_tables(spark, fit_pipeline(clean, FIXED), 1, f"{folder}/mllib")
+    doc = write_documents(render_documents(exported), f"{folder}/document", {1: "txn_gbt"})
     return doc.select("doc_id", "doc_name", F.length("pmml").alias("chars"), "pmml")
 
 
