@@ -42,9 +42,10 @@ def repeated_runs(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
         F.xxhash64(line).alias("hash"), i.alias("at"), line.rlike(HAS_WORD).alias("worded")))
     lines = F.transform(F.filter(split, lambda line: line["worded"]),
                         lambda line: F.struct(line["hash"].alias("hash"), line["at"].alias("at")))
-    hashed = stored(docs.sparkSession, docs.select(
-        F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("key"), lines.alias("lines")), "line_hashes")
-    hashed = hashed.where(F.size("lines") >= window).withColumn("lines", _fingerprints(F.col("lines"), window))
+    hashed = docs.select(F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("key"), lines.alias("lines"))
+    hashed = stored(docs.sparkSession, hashed.where(F.size("lines") >= window), "line_hashes")
+    # Written too: each later step would otherwise work out all windows again, in its filters as well.
+    hashed = stored(docs.sparkSession, hashed.withColumn("lines", _fingerprints(F.col("lines"), window)), "line_prints")
 
     prints = hashed.select("key", F.explode(F.filter("lines", lambda line: line["least"])).alias("line")).select(
         "key", F.col("line.hash").alias("hash"))
