@@ -1,12 +1,13 @@
-"""Delete runs of lines that repeat an earlier document, by winnowing over line hashes.
+"""Delete runs of lines that repeat an earlier place, by winnowing over line hashes.
 
 Of every ``window`` consecutive lines, the one with the smallest hash is a
 fingerprint.  Two places that share ``window`` lines therefore share a
 fingerprint, and only documents with a shared fingerprint are looked at again.
-There, each later occurrence of a fingerprint is a match, and it is extended
-both ways over the neighbouring lines that also occur earlier.  Runs of at
-least ``window`` lines are deleted; the earliest occurrence (by document id,
-then position) stays.
+There, the positions of equal windows are joined, and each later one is a
+match.  A match is extended both ways for as long as the neighbouring windows
+match too.  The runs found are deleted; the earliest occurrence (by document
+id, then position) stays.  Two lines that are frequent each, but never stood
+side by side before, are no repeat.
 
 Lines without a word are no lines of a run, but go with the run around them.
 Defined results: a null text stays null, a text shorter than the window stays
@@ -52,21 +53,21 @@ def repeated_runs(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
     shared = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     matched = prints.join(shared, "hash", "left_semi").select("key").distinct()
 
-    place = F.struct("doc", "key", "place")
-    lines = (hashed.join(matched, "key", "left_semi").select("doc", "key", F.inline("lines"))
-             .select("hash", "at", "least", "key", "place", place.alias("here")))
-    firsts = lines.groupBy("hash").agg(F.min("here").alias("first"),
-                                       F.min(F.when(F.col("least"), F.col("here"))).alias("first_print"),
-                                       F.count("*").alias("n")).where("n > 1").drop("n")
-    later = lines.join(firsts, "hash").where("here > first").select(
-        "key", "place", "at", (F.col("least") & (F.col("here") > F.col("first_print"))).alias("match"))
-    # A repeated row has the same key and places; its lines count once.
-    later = later.groupBy("key", "place").agg(F.min("at").alias("at"), F.max("match").alias("match"))
+    # Line numbers of each window, and a hash of all its lines.
+    windows = F.transform(F.sequence(F.lit(0), F.size("lines") - window), lambda i: F.struct(
+        F.xxhash64(F.slice("lines.hash", i + 1, window)).alias("hash"), i.alias("place"),
+        F.get("lines", i)["at"].alias("first"), F.get("lines", i + (window - 1))["at"].alias("last")))
+    windows = (hashed.join(matched, "key", "left_semi").select("doc", "key", F.inline(windows))
+               .withColumn("here", F.struct("doc", "key", "place")))
+    earliest = windows.groupBy("hash").agg(F.min("here").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    # Written, so that the join can split the rows of a window that very many documents have.
+    earliest = stored(docs.sparkSession, earliest.drop("n"), "line_windows")
+    # A repeated row has the same key and places; its windows count once.
+    later = (windows.join(earliest, "hash").where("here > earliest")
+             .groupBy("key", "place").agg(F.min("first").alias("first"), F.min("last").alias("last")))
     order = Window.partitionBy("key").orderBy("place")
     runs = (later.withColumn("run", F.col("place") - F.row_number().over(order))
-            .groupBy("key", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"),
-                                       F.count("*").alias("n"), F.max("match").alias("match"))
-            .where(F.col("match") & (F.col("n") >= window)))
+            .groupBy("key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")))
     return runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
