@@ -42,6 +42,25 @@ def test_repeated_values_keep_their_cuts(spark):
     assert 200 < len(cuts) <= 256
 
 
+def test_missing_values_take_the_better_side(spark):
+    # Made-up rows: missing values behave like small ones in the first column, like large ones in the second.
+    nan = float("nan")
+    for value, side in ((0, True), (1, False)):
+        rows = [(float(i), int(i >= 20)) for i in range(40)] + [(nan, value)] * 10 + [(None, value)] * 10
+        data = spark.createDataFrame(rows, "x double, label int").selectExpr("*", "0 AS model", "false AS is_eval")
+        trainer = bst.Trainer(data, [bst.Feature("x", "x")], [bst.ModelConfig(0, 2, 0.3, 3)])
+        second_order.train_rounds(trainer)
+        root = trainer.results[0].trees[0][0]
+        assert root.cut == 20.0 and root.missing_left is side
+        assert {n.rows for i, n in trainer.results[0].trees[0].items() if i in (1, 2)} == {20, 40}
+        _, nodes = bst.to_model_rows(trainer.results[0], 1)
+        child = next(n for n in nodes if n[2] == nodes[0][11])
+        assert child[5] == ("lessThan" if side else "greaterOrEqual")
+        # Margins round by round end at the trainer's own.
+        last = trainer.staged_margins().where("round = 3").agg(F.sum("staged")).first()[0]
+        assert abs(last - trainer.margins().agg(F.sum(trainer.total_margin())).first()[0]) < 1e-4
+
+
 def test_trainer_root_split_matches_brute_force(spark):
     import random
 
