@@ -37,6 +37,15 @@ def test_exact_and_binned_auc(spark):
         assert exact[g]["positives"] == binned[g]["positives"]
 
 
+def test_heavy_ties_with_few_positives(spark):
+    # Made-up scores: most rows share one score, and the few positives lie at it or just below it.
+    rows = [(0, 0, 0.5)] * 6000 + [(0, 0, i / 20000) for i in range(4000)] + [(0, 0, 0.4999)] * 5
+    rows += [(0, 1, 0.5)] * 12 + [(0, 1, 0.49995)] * 6 + [(0, 1, 0.7)] * 3
+    df = spark.createDataFrame(rows, "g int, label int, margin double")
+    want = ev.exact_auc(df, ["g"], "label", "margin").first()["auc"]
+    assert abs(ev.binned_auc(df, ["g"], "label", "margin").first()["auc"] - want) / want < 0.002
+
+
 def test_usable_rows_drop_null_and_nan(spark):
     df = spark.createDataFrame([(1, 0.5), (0, float("nan")), (None, 0.1), (0, None), (0, 0.2)],
                                "label int, margin double")

@@ -4,10 +4,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from treeforge.operators import scoring
 from treeforge.operators.vectorized import score_in_arrow
 from treeforge.plans import documents
+from treeforge.sources import tables
 from treeforge.sources.pmml_reader import DECLARES_DTD, NOT_WELL_FORMED, UNSUPPORTED, Rejected, parse_document
 from treeforge.sources.pmml_writer import render_document
 
@@ -222,3 +224,31 @@ def test_random_trees_match_plain_evaluator(spark):
                 want = None if any(v is None for v in vals) else sum(vals)
                 have = got[(d, rid)]
                 assert (want is None) == (have is None) and (want is None or abs(want - have) < 1e-9)
+
+
+def test_inputs_are_the_files_own_columns(spark, small, scratch):
+    tables.model_docs(spark, small).write.parquet(f"{scratch}/model_docs.parquet")
+    tables.feature_rows(spark, small).write.parquet(f"{scratch}/feature_rows.parquet")
+    rows = tables.txn_to_score(spark, small).withColumn("region_code", F.lit(1.0)).drop("channel")
+    rows.write.parquet(f"{scratch}/txn_to_score.parquet")
+
+    def lacking(folder):
+        found = documents.check_scoring_inputs(spark, folder).where("table_name = 'txn_to_score'").collect()
+        return {r["doc_id"]: set(r["missing_fields"]) for r in found}
+
+    before, after = lacking(small), lacking(scratch)
+    assert any("region_code" in names for names in before.values())
+    assert not any("region_code" in names for names in after.values())
+    assert any("channel" in names for names in after.values()) and not any("channel" in n for n in before.values())
+
+
+def test_scores_of_dropped_documents_do_not_return(spark, small, scratch):
+    docs = tables.model_docs(spark, small)
+    tables.txn_to_score(spark, small).limit(20).write.parquet(f"{scratch}/txn_to_score.parquet")
+    docs.write.parquet(f"{scratch}/model_docs.parquet")
+    first = {r["doc_id"] for r in documents.score_transactions(spark, scratch).select("doc_id").distinct().collect()}
+    gone = min(first)
+    docs.where(F.col("doc_id") != gone).write.mode("overwrite").parquet(f"{scratch}/model_docs.parquet")
+    second = documents.score_transactions(spark, scratch)
+    assert {r["doc_id"] for r in second.select("doc_id").distinct().collect()} == first - {gone}
+    assert second.schema["doc_id"].dataType.simpleString() == "bigint"

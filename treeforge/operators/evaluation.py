@@ -92,17 +92,18 @@ def binned_auc(df: DataFrame, groups: list[str], label: str = "label", score: st
     """Approximate AUC per group from at most ``bins`` runs of consecutive scores.
 
     Bin edges are approximate score quantiles per group (a bounded array per
-    group, broadcast); a row's bin is the number of edges below its score.
-    Pairs inside one bin count as ties.  Positives and negatives stay exact.
+    group, broadcast).  A score that is an edge has a bin of its own, so heavy
+    ties stay exact; the scores between two edges share one, and pairs inside
+    it count as ties.  Positives and negatives stay exact.
     """
-    probs = [i / bins for i in range(1, bins)]
+    probs = [i * 2 / bins for i in range(1, bins // 2)]
     edges = df.groupBy(*groups).agg(
         F.array_distinct(F.percentile_approx(F.col(score), probs, accuracy)).alias("_edges")
     )
-    binned = df.join(F.broadcast(edges), on=groups, how="inner").withColumn(
-        "_bin", F.size(F.filter(F.col("_edges"), lambda e: e < F.col(score)))
-    )
-    counts = _counts_per_score(binned, groups, label, "_bin")
+    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(score)))
+    binned = _counts_per_score(df, groups, label, score).join(F.broadcast(edges), on=groups, how="inner").withColumn(
+        "_bin", below * 2 + F.array_contains("_edges", F.col(score)).cast("int"))
+    counts = binned.groupBy(*groups, "_bin").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     return _auc_from_window(counts, groups, "_bin")
 
 
@@ -121,8 +122,3 @@ def _auc_from_window(counts: DataFrame, groups: list[str], order: str) -> DataFr
         F.col("_u") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
     )
     return per_group.select(*groups, "positives", "negatives", auc.alias("auc"))
-
-
-def auc_column_check(auc: Column, minimum: float, what: str) -> Column:
-    """Fail the job when ``auc`` is below ``minimum`` (a guard for trained models)."""
-    return F.when(auc < F.lit(minimum), F.raise_error(F.lit(f"{what} AUC below {minimum}"))).otherwise(auc)

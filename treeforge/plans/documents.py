@@ -171,12 +171,15 @@ def score_table(spark: SparkSession, docs: DocumentSet, df: DataFrame, key: str,
 def score_transactions(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Scores of every transaction under every usable document, written as a table."""
     docs = load_documents(spark, base)
-    scores = score_table(spark, docs, tables.txn_to_score(spark, base), "txn_id")
+    df = tables.txn_to_score(spark, base)
+    scores = score_table(spark, docs, df, "txn_id")
     # One output table per input folder: a rerun over the same input replaces its rows.
     key = hashlib.sha256(base.encode()).hexdigest()[:16]
     path = output or f"{shared_dir(spark)}/treeforge/scores/transactions/{key}"
     written = write_scores(scores, path)
-    return written.select("doc_id", "txn_id", *scoring.SCORE_COLUMNS)
+    # The table may also hold scores of documents that are no longer accepted.
+    current = written.where(F.col("doc_id").isin(scoring.usable_docs(docs.collected, df.schema)))
+    return current.select(F.col("doc_id").cast("long").alias("doc_id"), "txn_id", *scoring.SCORE_COLUMNS)
 
 
 def score_margins(spark: SparkSession, base: str) -> DataFrame:

@@ -64,8 +64,6 @@ NODES = T.StructType([
     T.StructField("default_child", T.IntegerType()),
 ])
 
-TABLES = {"models": MODELS, "fields": FIELDS, "trees": TREES, "nodes": NODES}
-
 
 class ModelTables:
     """The four tables of one or more models."""
@@ -76,9 +74,6 @@ class ModelTables:
         self.trees = trees
         self.nodes = nodes
 
-    def filter_docs(self, condition) -> "ModelTables":
-        return ModelTables(*(t.filter(condition) for t in (self.models, self.fields, self.trees, self.nodes)))
-
     def persist(self) -> "ModelTables":
         for t in (self.models, self.fields, self.trees, self.nodes):
             t.persist()

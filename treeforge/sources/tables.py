@@ -74,12 +74,15 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` under folder ``base`` with its declared schema."""
-    schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    """Read table ``name`` under folder ``base``; declared columns get their declared types.
+
+    The columns are those of the files: one that they lack stays absent rather
+    than reading as NULL, and further ones are kept.
+    """
+    rows = spark.read.parquet(table_path(base, name))
+    declared = {f.name: f.dataType for f in SCHEMAS.get(name, [])}
+    return rows.withColumns({f.name: rows[f.name].cast(declared[f.name]) for f in rows.schema
+                             if declared.get(f.name, f.dataType) != f.dataType})
 
 
 def txn_history(spark: SparkSession, base: str) -> DataFrame:
