@@ -51,6 +51,8 @@ def repeated_runs(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
     prints = hashed.select("key", F.explode(F.filter("lines", lambda line: line["least"])).alias("line")).select(
         "key", F.col("line.hash").alias("hash"))
     shared = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    # Written, so that the join can split the rows of a fingerprint that very many documents have.
+    shared = stored(docs.sparkSession, shared.select("hash"), "line_shared")
     matched = prints.join(shared, "hash", "left_semi").select("key").distinct()
 
     # Line numbers of each window, and a hash of all its lines.
