@@ -45,6 +45,22 @@ def test_label_counts_survive_restart(spark, small, scratch):
     assert got == want
 
 
+def test_changed_input_starts_afresh(spark, small, scratch):
+    history = tables.txn_history(spark, small)
+    path = tables.table_path(scratch, "txn_history")
+
+    def same_as_batch():
+        got, want = stream_labels.stream_clean_labels(spark, scratch), lab.clean_labels(tables.txn_history(spark, scratch))
+        return got.count() == want.count() and got.exceptAll(want).count() == 0
+
+    history.where("txn_id % 3 = 0").write.parquet(path)
+    assert same_as_batch()
+    history.where("txn_id % 3 = 1").write.mode("append").parquet(path)
+    assert same_as_batch()
+    history.where("txn_id % 3 = 2").write.mode("overwrite").parquet(path)
+    assert same_as_batch()
+
+
 def test_stream_scores_equal_batch_scores(spark, small, scratch):
     txns = tables.txn_to_score(spark, small)
     source = _stage(spark, txns, os.path.join(scratch, "in"), 2)

@@ -91,6 +91,18 @@ def test_trainer_root_split_matches_brute_force(spark):
     assert root.feature == best[1] and abs(root.gain - best[0]) < 1e-6 and abs(root.cut - best[2]) < 1e-6
 
 
+def test_shorter_model_is_the_start_of_a_longer_one(spark, small):
+    clean = training.lab.clean_labels(tables.txn_history(spark, small))
+    short, long = (training.fit_pipeline(clean, GbtSettings(max_depth=3, max_iter=n, step_size=0.1)).stages[-1]
+                   for n in (3, 6))
+
+    def told(trees):
+        return [tree.toDebugString.split("\n", 1)[1] for tree in trees]
+
+    assert told(short.trees) == told(long.trees[:3])
+    assert list(short.treeWeights) == list(long.treeWeights[:3])
+
+
 def test_gbt_round_trip_on_small_tables(spark, small):
     clean = training.lab.clean_labels(tables.txn_history(spark, small))
     pipe = training.fit_pipeline(clean, GbtSettings(max_depth=3, max_iter=5, step_size=0.1))

@@ -20,35 +20,44 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vocabularies travel to every task inside the indexer; refuse absurd sizes.
-MAX_VOCABULARY = 2_000_000
+from ..session import stored
 
 
-def category_vocabulary(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """One row per column and distinct non-NULL value: rows and 0-based idx.
-
-    Order is by rows descending, ties by the value's binary UTF-8 order.
-    """
+def category_counts(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row per column and distinct non-NULL value, with its rows."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
-    counted = (
+    return (
         df.select(pairs.alias("p"))
         .select("p.column_name", "p.value")
         .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counted.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
 
 
-def vocabulary_labels(vocab: DataFrame, columns: list[str] | tuple[str, ...]) -> dict[str, list[str]]:
-    """The vocabulary of each column as a list in idx order (model-sized)."""
-    total = vocab.count()
-    if total > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {total} values is too large to ship to executors")
-    rows = vocab.select("column_name", "value", "idx").collect()
+def category_vocabulary(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row per column and distinct non-NULL value: rows and 0-based idx.
+
+    Order is by rows descending, ties by the value's binary UTF-8 order.
+    Values are sorted globally and numbered inside each partition; what the
+    partitions before hold is added, so no column has to fit in one task.
+    """
+    rank = [F.col("rows").desc(), F.col("value").asc()]
+    ranged = category_counts(df, columns).repartitionByRange("column_name", *rank)
+    # Written, since another run could draw the ranges differently.
+    ranged = stored(df.sparkSession, ranged.withColumn("part", F.spark_partition_id()), "vocabulary")
+    before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("column_name", "part").agg(F.count(F.lit(1)).alias("n")).select(
+        "column_name", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("column_name", "part").orderBy(*rank))
+    return ranged.withColumn("place", place).join(parts, ["column_name", "part"]).select(
+        "column_name", "value", "rows", (F.col("before") + F.col("place") - 1).cast("int").alias("idx"))
+
+
+def vocabulary_labels(counts: DataFrame, columns: list[str] | tuple[str, ...]) -> dict[str, list[str]]:
+    """The values of each column in the order of their idx; they are part of the model."""
     labels: dict[str, list[str]] = {c: [] for c in columns}
-    for row in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
+    for row in sorted(counts.collect(), key=lambda r: (-r["rows"], r["value"])):
         labels[row["column_name"]].append(row["value"])
     return labels
 
@@ -185,8 +194,7 @@ def fit_preparation(train: DataFrame, categorical, numeric, keep_unknown: bool =
         cast = double_cast_stage(not_double)
         stages.append(cast)
         prepared = cast.transform(prepared)
-    vocab = category_vocabulary(prepared, categorical)
-    labels = vocabulary_labels(vocab, categorical)
+    labels = vocabulary_labels(category_counts(prepared, categorical), categorical)
     indexer = category_indexer(labels, categorical)
     sizes = index_sizes(labels, categorical)
     indexed = sizes.transform(indexer.transform(prepared))

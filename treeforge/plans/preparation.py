@@ -77,7 +77,7 @@ def imputation_means(spark: SparkSession, base: str) -> DataFrame:
 def unseen_category_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per categorical input: scoring rows known to, unseen by, or missing from the vocabulary."""
     cols = TRANSACTIONS.categorical
-    vocab = feat.category_vocabulary(clean_labels(spark, base), cols).select(
+    vocab = feat.category_counts(clean_labels(spark, base), cols).select(
         "column_name", "value", F.lit(True).alias("_known")
     )
     scoring = tables.txn_to_score(spark, base)
@@ -94,7 +94,7 @@ def unseen_category_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def _transaction_labels(spark: SparkSession, base: str) -> dict[str, list[str]]:
     cols = TRANSACTIONS.categorical
-    return feat.vocabulary_labels(feat.category_vocabulary(clean_labels(spark, base), cols), cols)
+    return feat.vocabulary_labels(feat.category_counts(clean_labels(spark, base), cols), cols)
 
 
 def index_categories(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +119,7 @@ def one_hot_keep(spark: SparkSession, base: str) -> DataFrame:
 def one_hot_zeros(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows' f2 indexed and one-hot encoded; unseen and NULL give zeros."""
     rows = tables.feature_rows(spark, base)
-    labels = feat.vocabulary_labels(feat.category_vocabulary(rows, ["f2"]), ["f2"])
+    labels = feat.vocabulary_labels(feat.category_counts(rows, ["f2"]), ["f2"])
     indexed = feat.index_sizes(labels, ["f2"]).transform(feat.category_indexer(labels, ["f2"]).transform(rows))
     encoded = feat.fit_one_hot(indexed, ["f2"], keep_unknown=False).transform(indexed)
     return feat.as_arrays(encoded.select("row_id", "f2_idx", "f2_ohe"), ["f2_ohe"])
@@ -155,7 +155,7 @@ def export_fields(spark: SparkSession, base: str) -> DataFrame:
     from ..sources.model_tables import transaction_fields
 
     clean = clean_labels(spark, base)
-    labels = feat.vocabulary_labels(feat.category_vocabulary(clean, TRANSACTIONS.categorical),
+    labels = feat.vocabulary_labels(feat.category_counts(clean, TRANSACTIONS.categorical),
                                     TRANSACTIONS.categorical)
     means = {r["column_name"]: r["mean"] for r in feat.numeric_means(clean, TRANSACTIONS.numeric).collect()}
     fields = transaction_fields(spark, labels, means, missing_category=UNKNOWN)

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -43,7 +42,7 @@ from ..operators.vectorized import score_in_arrow
 from ..sources import pmml_reader, tables
 from ..sources.model_tables import ModelTables, transaction_fields
 from ..sources.pmml_writer import render_documents
-from ..session import local_path, run_dir, shared_dir
+from ..session import file_versions, path_exists, run_dir, shared_dir
 from . import documents
 
 CAT = TRANSACTIONS.categorical
@@ -152,35 +151,12 @@ class TunedGbt:
     document: DataFrame
 
 
-def _input_signature(spark: SparkSession, base: str) -> str:
-    path = tables.table_path(base, "txn_history")
-    local = local_path(path)
-    parts = [path]
-    if local is not None and os.path.exists(local):
-        for root, _dirs, files in sorted(os.walk(local)):
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    return "\n".join(parts)
-
-
 def _tuning_key(spark: SparkSession, base: str, seed: int, grid: Grid) -> str:
-    text = json.dumps({"input": _input_signature(spark, base), "seed": seed, "grid": grid.build(),
-                       "version": 1}, sort_keys=True)
+    files = file_versions(spark, tables.table_path(base, "txn_history"))
+    text = json.dumps({"input": files, "seed": seed, "grid": grid.build()}, sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def grid_table(spark: SparkSession, grid: Grid) -> DataFrame:
     rows = [(i, d, n, float(s)) for i, (d, n, s) in enumerate(grid.build())]
     return spark.createDataFrame(rows, "grid_index int, max_depth int, max_iter int, step_size double")
@@ -244,7 +220,7 @@ def tune_gbt(spark: SparkSession, base: str, seed: int = 42, grid: Grid | None =
     """Tune, refit and export the gradient-boosted model, or reuse a finished run."""
     grid = grid or Grid()
     path = f"{shared_dir(spark)}/treeforge/gbt_tuning/{_tuning_key(spark, base, seed, grid)}"
-    if not _exists(spark, f"{path}/_DONE"):
+    if not path_exists(spark, f"{path}/_DONE"):
         _run_tuning(spark, base, seed, grid, path)
     summary = spark.read.json(f"{path}/summary").collect()[0].asDict()
     return TunedGbt(path=path, metrics=spark.read.parquet(f"{path}/metrics"), summary=summary,

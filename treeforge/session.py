@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -59,6 +61,23 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file under ``path``, in any store; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return sorted(tuple(r) for r in files.select("path", "length", F.unix_millis("modificationTime")).collect())
+
+
 _SHIPPED: set[str] = set()
 
 

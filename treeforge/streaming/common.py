@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..session import local_path, shared_dir
+from ..session import file_versions, local_path, path_exists, shared_dir
+
+#: Files that a job has seen, by the number of its folder.
+SEEN = "number int, path string, length long, changed long"
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -26,10 +29,26 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_pe
     return reader.parquet(path)
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for a job over one source: checkpoint and output tables live here."""
-    key = hashlib.sha256(source.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/treeforge/streams/{job}/{key}"
+def job_folder(spark: SparkSession, job: str, source: str, settings: str = "") -> str:
+    """Folder for a job over one source: checkpoint and output tables live here.
+
+    It stays the same while files are only added to the source, so the job
+    resumes.  Once a file that the job has seen is changed or gone, the job
+    gets a new folder and starts afresh, as it does with other ``settings``.
+    """
+    key = hashlib.sha256(f"{source}|{settings}".encode()).hexdigest()[:16]
+    root = f"{shared_dir(spark)}/treeforge/streams/{job}/{key}"
+    files, number, seen = set(file_versions(spark, source)), 0, set()
+    if path_exists(spark, f"{root}/seen"):
+        rows = spark.read.schema(SEEN).parquet(f"{root}/seen").collect()
+        number = max(r["number"] for r in rows)
+        seen = {tuple(r)[1:] for r in rows if r["number"] == number}
+    if not seen <= files:
+        number, seen = number + 1, set()
+    if files - seen:
+        new = spark.createDataFrame([(number, *f) for f in sorted(files - seen)], SEEN)
+        new.coalesce(1).write.mode("append").parquet(f"{root}/seen")
+    return f"{root}/{number}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -67,7 +86,6 @@ def run(query_builder, checkpoint: str, trigger: dict | None = None, stop_after_
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The output table without its batch partitions (empty if nothing was written)."""
-    local = local_path(path)
-    if local is not None and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.schema(f"{schema}, batch_id long").parquet(path).drop("batch_id")

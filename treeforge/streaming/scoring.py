@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import scoring
 from ..plans.documents import DocumentSet
@@ -30,6 +31,9 @@ def run_scoring(spark: SparkSession, source: str, docs: DataFrame, folder: str,
 def stream_score_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Scores of every transaction under every usable document, computed as a stream."""
     source = tables.table_path(base, "txn_to_score")
-    folder = job_folder(spark, "score_transactions", source + "|" + tables.table_path(base, "model_docs"))
-    run_scoring(spark, source, tables.model_docs(spark, base), folder)
+    docs = tables.model_docs(spark, base)
+    # Scores of other documents are another job's.
+    content = docs.agg(F.count("*"), F.sum(F.xxhash64("doc_id", "pmml").cast("decimal(38,0)"))).first()
+    folder = job_folder(spark, "score_transactions", source, str(tuple(content)))
+    run_scoring(spark, source, docs, folder)
     return read_output(spark, f"{folder}/scores", SCORES_SCHEMA)
