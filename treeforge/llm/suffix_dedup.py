@@ -12,6 +12,11 @@ when it reaches ``min_words``.  As a neighbour in one order can hide a longer
 match, suffixes are sorted a second time by the words on their left.  Ties are
 sorted by document, so equal suffixes spread over tasks however many there are.
 
+Where a core has several surroundings, a partner that shares words on both
+sides can stand away from the neighbours in both orders.  There, each different
+surrounding also gives the hashes of all passages of ``min_words`` around its
+core, and equal hashes are counted, which forms no pairs.
+
 Defined results: null, empty and short texts have no passages; a passage that
 repeats inside one document counts; repeated rows with the same id are
 separate copies; documents without a repeated passage have no row.
@@ -29,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package, stored
-from .text import find_words, gram_hashes, slices, within, word_hashes
+from .text import find_words, gram_hashes, mix, slices, within, word_hashes
 
 CORE, WINDOW = 32, 19
 AROUND = WINDOW - 1
@@ -140,6 +145,59 @@ def _neighbours(suffixes: DataFrame, order: list[str], min_words: int, kind: str
     return matches
 
 
+def _running(core: np.ndarray, side: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the core with the next 0 to ``AROUND`` words of one side, and how many words that side has."""
+    words = np.frombuffer(b"".join(side.to_pylist()), ">u4").reshape(len(core), AROUND).astype(np.uint64)
+    hashes = [mix(core)]
+    for i in range(AROUND):
+        hashes.append(mix(hashes[-1] + words[:, i]))
+    return np.array(hashes), np.cumprod(words != 0, axis=1).sum(axis=1)
+
+
+def _around_cores(places: DataFrame, min_words: int, kind: str) -> DataFrame:
+    """Hashes of all passages of ``min_words`` words around the core of each row, by their words before the core."""
+    more = min_words - CORE
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            core = batch.column(0).to_numpy().view(np.uint64)
+            (after, n_after), (before, n_before) = (_running(core, batch.column(i)) for i in (1, 2))
+            for left in range(max(0, more - AROUND), min(more, AROUND) + 1):
+                rows = np.flatnonzero((n_before >= left) & (n_after >= more - left))
+                passage = mix(before[left, rows] + mix(after[more - left, rows]))
+                own = batch.take(pa.array(rows))
+                yield pa.record_batch([pa.array(passage.view(np.int64)), pa.array(np.full(len(rows), left, np.int32)),
+                                       *own.columns[3:]], names=["passage", "left", "place", "n", "first"])
+
+    return places.select("core", "after", "before", "place", "n", "first").mapInArrow(
+        read, f"passage long, left int, place long, n long, first {kind}")
+
+
+def _shared_around_cores(suffixes: DataFrame, min_words: int, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Matches that need no neighbour, and each core with its first document where all its suffixes match."""
+    spark = suffixes.sparkSession
+    place = F.xxhash64("core", "after", "before").alias("place")
+    places = stored(spark, suffixes.groupBy("core", "after", "before").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first")).select("*", place), "surroundings")
+    # Two suffixes, or equal ones, are neighbours in any order.
+    several = (F.count("*") > 1) & (F.sum("n") > 2)
+    cores = stored(spark, places.groupBy("core").agg(
+        several.alias("several"), F.when(~several, F.min("first")).alias("first")), "core_firsts")
+
+    passages = _around_cores(places.join(cores.where("several").select("core"), "core", "left_semi"), min_words, kind)
+    shared = passages.groupBy("passage").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
+    # Written, so that the join can split the rows of a passage that very many places have.
+    shared = stored(spark, shared.drop("n"), "shared_passages")
+    # All passages hold the core, so those of a place overlap.
+    found = passages.select("passage", "left", "place").join(shared, "passage").groupBy("place").agg(
+        F.max("left").alias("most"), F.min("left").alias("least"), F.min("first").alias("first"))
+    found = stored(spark, found, "shared_places")
+    matches = suffixes.select("doc_id", "at", place).join(found, "place").select(
+        "doc_id", (F.col("at") - F.col("most")).alias("start"),
+        (F.col("at") - F.col("least") + min_words).alias("end"), "first")
+    return matches, cores.drop("several")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = CORE + AROUND, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per document that shares a passage: ``doc_id, first_doc_id, n_words, passages``.
@@ -152,7 +210,7 @@ def repeated_passages(docs: DataFrame, min_words: int = CORE + AROUND, id_col: s
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     selected = _suffixes(texts, kind)
-    common = selected.groupBy("core").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    common = selected.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
     common = stored(spark, common.drop("n"), "cores")
     kept = (selected.join(common, "core", "left_semi").groupBy("doc_id")
             .agg(F.collect_set(F.struct("core", "at")).alias("kept")))
@@ -161,7 +219,10 @@ def repeated_passages(docs: DataFrame, min_words: int = CORE + AROUND, id_col: s
 
     matches = _neighbours(suffixes, ["core", "after", "before", "doc_id", "at"], min_words, kind).union(
         _neighbours(suffixes, ["core", "before", "after", "doc_id", "at"], min_words, kind))
-    spans = matches.join(common, "core").groupBy("doc_id").agg(
+    exact, firsts = _shared_around_cores(suffixes, min_words, kind)
+    matches = matches.join(firsts, "core").select("doc_id", "start", "end", "first").union(
+        exact.select("doc_id", "start", "end", "first"))
+    spans = matches.groupBy("doc_id").agg(
         F.min("first").alias("first_doc_id"),
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     empty = F.array().cast("array<struct<start:int,end:int>>")
