@@ -14,6 +14,7 @@ from .line_dedup import drop_repeated_lines
 from .main_text import extract_main_text
 from .perplexity import judge_quality
 from .secret_scan import scan_secrets
+from .simhash import link_fingerprints
 from .source_mix import mix_sources
 from .suffix_dedup import repeated_passages
 
@@ -77,3 +78,8 @@ def find_leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and random-looking strings in every document."""
     return scan_secrets(documents(spark, folder))
+
+
+def link_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the component that it belongs to."""
+    return link_fingerprints(documents(spark, folder))
