@@ -5,9 +5,9 @@ everything between words as one space.  The first step picks the language
 family, the second the language inside the family.  Both steps let linear
 support vector machines, one per pair of classes, vote with their margins.
 
-The machines are trained on a bounded sample: about ``per_language`` documents
-of each language, each whole and as a short excerpt, so that short texts are
-recognised too.
+The machines are trained on a bounded sample: at most ``per_language`` different
+texts of each language, each whole and as a short excerpt, so that short texts
+are recognised too.  However many copies a text has, it is drawn once at most.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0;
 with a single language to learn, every other text gets that language.
@@ -21,7 +21,8 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -70,8 +71,8 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def train_machine(positive: np.ndarray, negative: np.ndarray, penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
     """Weights and bias of a linear machine with squared hinge loss, by accelerated gradient descent."""
-    x = np.vstack([positive, negative])
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    x = np.ones((len(positive) + len(negative), positive.shape[1] + 1), np.float32)
+    x[:len(positive), :-1], x[len(positive):, :-1] = positive, negative
     y = np.concatenate([np.full(len(positive), 1.0), np.full(len(negative), -1.0)]).astype(np.float32)
     share = np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
@@ -133,14 +134,17 @@ class LanguageModel:
 
 
 def training_rows(docs: DataFrame, per_language: int, text_col: str, lang_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Features and languages of the training sample; documents are drawn by a hash of their text."""
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    """Features and languages of the training sample; texts are drawn by their hash."""
+    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash")) \
+        .where("lang IS NOT NULL AND text IS NOT NULL")
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
-        return np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0, object)
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+        return np.zeros((0, 1 << BUCKET_BITS), np.float16), np.zeros(0, object)
+    # The counts are estimates, so a quarter more is drawn and the surplus left out.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.25 * per_language / n))])
+    drawn = known.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 20)), "hash"))
+    drawn = drawn.dropDuplicates(["lang", "hash"]).withColumn("place", place).where(F.col("place") <= per_language)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,36 +157,59 @@ def training_rows(docs: DataFrame, per_language: int, text_col: str, lang_col: s
                                            pa.array([r.tobytes() for r in table.astype(np.float16)])],
                                           names=["lang", "features"])
 
-    rows = drawn.mapInArrow(read, "lang string, features binary").toPandas()
-    if not len(rows):
-        return np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0, object)
-    table = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(len(rows), -1)
-    return table.astype(np.float32), rows["lang"].to_numpy(object)
+    rows = drawn.select("text", "lang").mapInArrow(read, "lang string, features binary").toPandas()
+    table = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(len(rows), 1 << BUCKET_BITS)
+    return table, rows["lang"].to_numpy(object)
+
+
+def train_model(docs: DataFrame, per_language: int, text_col: str, lang_col: str) -> Broadcast[LanguageModel | None]:
+    ship_package(docs.sparkSession)
+    x, languages = training_rows(docs, per_language, text_col, lang_col)
+    return docs.sparkSession.sparkContext.broadcast(LanguageModel.train(x, languages) if len(x) else None)
+
+
+def classify(model: LanguageModel | None, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, languages and scores of runs of texts."""
+    for row, data, offsets in slices(texts, rows=256):
+        # Whether a text without ASCII letters has other letters, only Python's tables tell.
+        ascii_letters = np.concatenate([[0], np.cumsum((LOWER[data] >= ord("a")) & (LOWER[data] <= ord("z")))])
+        lettered = ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]
+        for k in np.flatnonzero(~lettered):
+            lettered[k] = any(c.isalpha() for c in texts[row + int(k)].as_py() or "")
+        found, score = np.full(len(lettered), UNKNOWN, object), np.zeros(len(lettered))
+        if model is not None:
+            found, score = model.predict(features(data, offsets))
+        yield row, np.where(lettered, found, UNKNOWN), np.where(lettered, score, 0.0)
 
 
 def identify_languages(docs: DataFrame, learnable: Column | None = None, per_language: int = 500,
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``doc_id, lang_pred, score`` for every document; only rows where ``learnable`` holds are learned from."""
-    ship_package(docs.sparkSession)
-    x, languages = training_rows(docs if learnable is None else docs.where(learnable), per_language, text_col, lang_col)
-    model = docs.sparkSession.sparkContext.broadcast(LanguageModel.train(x, languages) if len(x) else None)
+    model = train_model(docs if learnable is None else docs.where(learnable), per_language, text_col, lang_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in slices(batch.column(1), rows=256):
-                own = batch.slice(row, len(offsets) - 1)
-                # Whether a text without ASCII letters has other letters, only Python's tables tell.
-                ascii_letters = np.concatenate([[0], np.cumsum((LOWER[data] >= ord("a")) & (LOWER[data] <= ord("z")))])
-                lettered = ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]
-                for k in np.flatnonzero(~lettered):
-                    lettered[k] = any(c.isalpha() for c in own.column(1)[int(k)].as_py() or "")
-                found, score = np.full(len(own), UNKNOWN, object), np.zeros(len(own))
-                if model.value is not None:
-                    found, score = model.value.predict(features(data, offsets))
-                yield pa.record_batch([own.column(0), pa.array(np.where(lettered, found, UNKNOWN), pa.string()),
-                                       pa.array(np.where(lettered, score, 0.0))],
-                                      names=["doc_id", "lang_pred", "score"])
+            for row, found, score in classify(model.value, batch.column(1)):
+                yield pa.record_batch([batch.column(0).slice(row, len(found)), pa.array(found, pa.string()),
+                                       pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(predict, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, "
                                     "score double")
+
+
+def keep_identified(docs: DataFrame, least_score: float, per_language: int = 500, text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language with a score of at least ``least_score``.
+
+    Rows are read once and not moved.  Where no row names a language, texts
+    can't be told apart, and none is in a known language.
+    """
+    model, place = train_model(docs, per_language, text_col, lang_col), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, found, score in classify(model.value, batch.column(place)):
+                yield batch.slice(row, len(found)).filter(pa.array((found != UNKNOWN) & (score >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
