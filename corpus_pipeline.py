@@ -3,6 +3,12 @@
 Each stage takes the documents that the one before kept and returns those that
 it keeps, in the columns of the documents table.  The last one also says how
 often the mix repeats each document.
+
+A document with a null or empty text is in no language, so the first stage
+drops it.  Nulls in other columns stay; a null source is a source of its own.
+Texts are read whole, however long.  Repeated rows are near duplicates of each
+other with one id, and stay together.  Further columns pass through, except
+one named ``copies``, which the last stage replaces.  No documents give none.
 """
 
 from __future__ import annotations
@@ -12,17 +18,21 @@ from pyspark.sql import functions as F
 
 from treeforge.llm.decontaminate import find_benchmark_items
 from treeforge.llm.jaccard_join import join_similar
-from treeforge.llm.language_id import UNKNOWN, identify_languages
+from treeforge.llm.language_id import keep_identified
 from treeforge.llm.line_dedup import drop_repeated_lines
 from treeforge.llm.source_mix import mix_sources
 from treeforge.session import stored
 from treeforge.sources.tables import read_table
 
 
+#: A text below this score resembles no language more than others.  On held-out documents, only
+#: texts of a word or two are.
+LEAST_SCORE = 0.4
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without text or letters."""
-    rejected = identify_languages(docs).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents in no language: those without letters, and those that resemble none."""
+    return keep_identified(docs, LEAST_SCORE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
