@@ -252,3 +252,61 @@ def test_scores_of_dropped_documents_do_not_return(spark, small, scratch):
     second = documents.score_transactions(spark, scratch)
     assert {r["doc_id"] for r in second.select("doc_id").distinct().collect()} == first - {gone}
     assert second.schema["doc_id"].dataType.simpleString() == "bigint"
+
+
+def test_prediction_column_is_found_by_name(spark):
+    good = stump_document()
+    assert parse_document(good)["model"]["outputs"] == ["prediction", "probability(0)", "probability(1)"]
+    marked = good.replace('<OutputField name="prediction"', '<OutputField name="prediction" isFinalResult="false"')
+    renamed = good.replace('name="probability(1)"', 'name="My &lt;PREDICTED&gt; "')
+    docs = documents.DocumentSet(_docs(spark, [good, marked, renamed, good.replace('name="prediction"', 'name=" Prediction"')]))
+    outputs = documents.pmml_reader.declared_outputs(docs.records)
+    found = {r["doc_id"]: r["name"] for r in outputs.select(
+        "doc_id", documents.prediction_column(F.col("outputs")).alias("name")).collect()}
+    assert found == {1: "prediction", 2: None, 3: "prediction", 4: None}
+    names = spark.createDataFrame([(["a", "x PredictedLabel", "prediction"],), (["PREDICTION"],), ([],)], "n array<string>")
+    assert [r[0] for r in names.select(documents.prediction_column(F.col("n"))).collect()] == [
+        "x PredictedLabel", "PREDICTION", None]
+
+
+def test_deep_trees_read_back():
+    depth = 3000
+    chain = [node(0, None, 0, score=0.0)] + [node(i, i - 1, 0, "lessOrEqual", "f1", float(-i), score=float(i))
+                                            for i in range(1, depth)]
+    parsed = parse_document(stump_document())
+    text = render_document(parsed["model"], parsed["fields"], parsed["trees"], {1: chain})
+    again = parse_document(text)
+    assert again["trees"][0]["depth"] == depth - 1
+    assert [(n["parent_id"], n["num_value"]) for n in again["nodes"]] == [(n["parent_id"], n["num_value"]) for n in chain]
+
+
+def test_fields_outside_the_mining_schema_are_not_needed(spark):
+    text = stump_document().replace("    <DataDictionary>",
+                                    '    <DataDictionary>\n<DataField name="spare" optype="continuous" dataType="double"/>')
+    docs = documents.DocumentSet(_docs(spark, [text]))
+    rows = spark.createDataFrame([(1, 4.5)], "row_id bigint, f1 double")
+    checked = documents.check_inputs(spark, docs.tables.fields, {"rows": rows.schema}).first()
+    assert checked["usable"] and checked["missing_fields"] == []
+    assert scoring.score_models(rows, docs.collected, "row_id").first()["prediction"] == 1.0
+
+
+def test_documents_are_measured_and_previewed(spark, small, scratch):
+    # Made-up transactions under the stump over their amount: a margin of 0.3 from 3.1285715 on, else -0.3.
+    text = stump_document().replace('"f1"', '"amount"').replace("float(f1)", "float(amount)")
+    _docs(spark, [text]).withColumn("written_ts", F.localtimestamp()).write.parquet(f"{scratch}/model_docs.parquet")
+    rows = [(1, "a", 5.0, "1"), (1, "a", 5.0, "1"), (2, "a", 1.0, "0"), (3, "b", 9.0, "0"), (4, None, 1.0, "1"), (5, "a", 1.0, "?")]
+    history = spark.createDataFrame(rows, "txn_id bigint, merchant string, amount double, label string")
+    history.write.parquet(f"{scratch}/txn_history.parquet")
+    new = history.drop("label").union(spark.createDataFrame([(9, "new", 1.0), (10, "", 8.0)], history.drop("label").schema))
+    new.write.parquet(f"{scratch}/txn_to_score.parquet")
+    # Pairs of a positive and a negative row: won 3, tied 1 + 2, lost 0 (two hits at 0.3, one at -0.3).
+    assert [tuple(r) for r in documents.evaluate_model_documents(spark, scratch).collect()] == [(1, 3, 2, 0, 3.5 / 6)]
+    drift = {r["merchant"]: tuple(r)[2:] for r in documents.score_drift_by_merchant(spark, scratch).collect()}
+    assert drift == {"a": (4, 0.5, 3, 2 / 3, 0.5 - 2 / 3), "b": (1, 1.0, 1, 0.0, 1.0), "new": (1, 0.0, 0, None, None),
+                     "": (1, 1.0, 0, None, None)}
+    preview = documents.preview_scored_rows(spark, small, rows=7)
+    every = documents.score_feature_rows(spark, small).select("doc_id", "row_id", "prediction", "probability_1")
+    ids = sorted(r["row_id"] for r in tables.feature_rows(spark, small).select("row_id").collect())[:7]
+    assert {r["row_id"] for r in preview.collect()} == set(ids)
+    assert preview.select(every.columns).exceptAll(every).count() == 0
+    assert preview.count() == 7 * every.select("doc_id").distinct().count()

@@ -4,10 +4,14 @@ import os
 
 import pyspark.sql.functions as F
 
+from helpers import duck
+
 from treeforge.operators import labels as lab
 from treeforge.plans import documents
+from treeforge.plans.oracles import reference_sql
 from treeforge.sources import tables
 from treeforge.streaming import labels as stream_labels
+from treeforge.streaming import late_labels
 from treeforge.streaming import scoring as stream_scoring
 
 
@@ -76,3 +80,31 @@ def test_stream_scores_equal_batch_scores(spark, small, scratch):
     assert joined.count() == want.count()
     diff = joined.select(F.max(F.abs(F.col("a.probability_1") - F.col("b.probability_1")))).collect()[0][0]
     assert diff is None or diff < 1e-12
+
+
+def test_late_labels_do_not_depend_on_batches_or_stops(spark, small, scratch):
+    history = tables.txn_history(spark, small)
+    want = sorted(duck(small).execute(reference_sql()["stream_late_label_counts"]).fetchall())
+    assert sum(r[3] for r in want) > 0
+    for slices in (2, 5):
+        source = _stage(spark, history, os.path.join(scratch, f"in{slices}"), slices)
+        out = os.path.join(scratch, f"job{slices}")
+        late_labels.run_late_label_counts(spark, source + "/*", out, files_per_batch=1, stop_after_batches=1)
+        for _ in range(2):  # the second run finds nothing new
+            late_labels.run_late_label_counts(spark, source + "/*", out, files_per_batch=1)
+            assert sorted(map(tuple, late_labels.late_label_counts(spark, out).collect())) == want
+
+
+def test_a_replayed_batch_counts_once(spark, small, scratch):
+    # Made-up feed: the second row closes the first day, so the third is late; the fourth ties with the closing time.
+    rows = [("1", "2026-01-01 10:00", "2026-01-01 10:00"), ("x", "2026-01-02 01:00", "2026-01-02 01:05"),
+            ("1", "2026-01-01 09:00", "2026-01-02 01:06"), ("0", "2026-01-01 09:00", "2026-01-02 01:05"),
+            ("0", "2026-01-02 00:59", "2026-01-02 02:00")]
+    feed = spark.createDataFrame(rows, "label string, event string, ingest string").selectExpr(
+        "label", "to_timestamp_ntz(event) AS event_ts", "to_timestamp_ntz(ingest) AS ingest_ts")
+    empty = spark.createDataFrame([], late_labels.CLOSINGS)
+    closings = late_labels.add_closings(empty, feed)
+    assert late_labels.add_closings(closings, feed).exceptAll(closings).count() == 0
+    found = {(str(r["event_day"]), r["label"]): (r["on_time_rows"], r["late_rows"])
+             for r in late_labels.count_batch(feed, closings).collect()}
+    assert found == {("2026-01-01", 1): (1, 1), ("2026-01-01", 0): (1, 0), ("2026-01-02", 0): (1, 0)}

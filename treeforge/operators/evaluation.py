@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def usable_scores(df: DataFrame, label: str, score: str) -> DataFrame:
     """Rows whose label is 0 or 1 and whose score is neither NULL nor NaN."""
@@ -21,10 +23,11 @@ def usable_scores(df: DataFrame, label: str, score: str) -> DataFrame:
     return df.filter(F.col(label).isin(0, 1) & s.isNotNull() & ~F.isnan(s))
 
 
-def _counts_per_score(df: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
+def _counts_per_score(df: DataFrame, groups: list[str], label: str, score: str, rows: str | None = None) -> DataFrame:
+    each = F.col(rows) if rows else F.lit(1)
     return df.groupBy(*groups, score).agg(
-        F.sum(F.when(F.col(label) == 1, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("_pos"),
-        F.sum(F.when(F.col(label) == 0, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("_neg"),
+        F.sum(F.when(F.col(label) == 1, each).otherwise(F.lit(0))).cast("long").alias("_pos"),
+        F.sum(F.when(F.col(label) == 0, each).otherwise(F.lit(0))).cast("long").alias("_neg"),
     )
 
 
@@ -32,30 +35,22 @@ def running_totals(df: DataFrame, groups: list[str], order: str, columns: list[s
                    partitions: int) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over rows of the group with a smaller ``order``.
 
-    ``df`` holds one row per (groups, order).  Rows are cut into ranges of
-    ``order`` by approximate quantiles (a bounded list, fixed once on the
-    driver, so every branch of the plan sees the same ranges).  Each
-    (range, group) sums locally, and a small table of per-range totals
-    supplies the offsets, so no group has to fit in one task.
+    ``df`` holds one row per (groups, order).  Rows are dealt into ranges and
+    written, so that ``df`` runs once and the ranges stay as they are.  Each
+    range sums locally, and a small table of the totals of each range supplies
+    the offsets, so no group has to fit in one task.
     """
-    probs = [i / partitions for i in range(1, partitions)]
-    edges = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, 10_000).alias("e")).collect()[0]["e"]
-    edges = sorted(set(e for e in (edges or []) if e is not None))
-    bucket = F.lit(0)
-    if edges:
-        bucket = F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]),
-                                 lambda e: e <= F.col(order).cast("double")))
-    ranged = df.withColumn("_pid", bucket)
-    local = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = ranged.withColumns({f"_{c}_local": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in columns})
-    totals = ranged.groupBy("_pid", *groups).agg(*[F.sum(c).alias(f"_{c}_part") for c in columns])
-    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumns(
-        {f"_{c}_offset": F.coalesce(F.sum(f"_{c}_part").over(earlier), F.lit(0)) for c in columns}
-    ).drop(*[f"_{c}_part" for c in columns])
-    joined = with_local.join(F.broadcast(offsets), on=["_pid", *groups], how="inner")
-    out = joined.withColumns({f"{c}_before": F.col(f"_{c}_offset") + F.col(f"_{c}_local") for c in columns})
-    return out.drop("_pid", *[f"_{c}_local" for c in columns], *[f"_{c}_offset" for c in columns])
+    ranged = stored(df.sparkSession, df.repartitionByRange(partitions, *groups, order).withColumn(
+        "_part", F.spark_partition_id()), "running_totals")
+    part = [*groups, "_part"]
+    local = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*part).agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        *part, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    before = {f"{c}_before": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in columns}
+    joined = ranged.withColumns(before).join(totals, part)
+    return joined.withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"_{c}") for c in columns}).drop(
+        "_part", *[f"_{c}" for c in columns])
 
 
 def _auc_from_counts(counts: DataFrame, groups: list[str], order: str, partitions: int) -> DataFrame:
@@ -76,14 +71,15 @@ def _auc_from_counts(counts: DataFrame, groups: list[str], order: str, partition
 
 
 def exact_auc(df: DataFrame, groups: list[str], label: str = "label", score: str = "margin",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, rows: str | None = None) -> DataFrame:
     """Exact AUC per group; NULL when a group lacks positives or negatives.
 
-    ``df`` must already hold only usable rows (see :func:`usable_scores`).
+    ``df`` must already hold only usable rows (see :func:`usable_scores`);
+    ``rows`` names a column that tells how many rows each one stands for.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = _counts_per_score(df, groups, label, score)
+    counts = _counts_per_score(df, groups, label, score, rows)
     return _auc_from_counts(counts, groups, score, n)
 
 

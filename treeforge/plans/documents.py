@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import evaluation as ev
+from ..operators import labels as lab
 from ..operators import scoring
 from ..sources import pmml_reader, tables
 from ..sources.model_tables import CollectedModels, ModelTables
-from ..session import run_dir, shared_dir
+from ..session import run_dir, shared_dir, stored
 
 TXN_INPUTS = ["merchant", "channel", "amount", "age", "days"]
 
@@ -63,7 +65,8 @@ def reject_model_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_model_fields(spark: SparkSession, base: str) -> DataFrame:
     """Data fields and input rules of every accepted document."""
-    return load_documents(spark, base).tables.fields
+    usage = F.when(F.col("usage") == "target", "target").otherwise("active")
+    return load_documents(spark, base).tables.fields.withColumn("usage", usage)
 
 
 def parse_model_trees(spark: SparkSession, base: str) -> DataFrame:
@@ -76,6 +79,21 @@ def parse_model_nodes(spark: SparkSession, base: str) -> DataFrame:
     return load_documents(spark, base).tables.nodes
 
 
+def prediction_column(outputs: Column) -> Column:
+    """The first name that tells the predicted label in any common spelling, NULL if none does."""
+    def matches(name: Column) -> Column:
+        low = F.lower(name)
+        return low.contains("predicted") | low.isin("prediction", "predictedlabel")
+
+    return F.try_element_at(F.filter(outputs, matches), F.lit(1))
+
+
+def find_prediction_column(spark: SparkSession, base: str) -> DataFrame:
+    """Final outputs of every accepted document, and which of them holds the predicted label."""
+    outputs = pmml_reader.declared_outputs(load_documents(spark, base).records)
+    return outputs.withColumn("prediction_column", prediction_column(F.col("outputs")))
+
+
 def model_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per document, field and operator: how many predicates test it, on how many values."""
     nodes = load_documents(spark, base).tables.nodes.filter(F.col("op") != "true")
@@ -100,7 +118,7 @@ def check_inputs(spark: SparkSession, fields: DataFrame, inputs: dict[str, T.Str
         "table_name string, name string, is_numeric boolean, is_string boolean",
     )
     names = spark.createDataFrame([(n,) for n in inputs], "table_name string")
-    wanted = fields.filter(F.col("usage") != "target").select("doc_id", "name", "optype", "data_type")
+    wanted = fields.filter(F.col("usage") == "active").select("doc_id", "name", "optype", "data_type")
     pairs = wanted.crossJoin(F.broadcast(names))
     joined = pairs.join(F.broadcast(cols), on=["table_name", "name"], how="left")
     fits = (
@@ -204,3 +222,37 @@ def score_feature_rows(spark: SparkSession, base: str) -> DataFrame:
     """Scores of every typed row under every usable document."""
     docs = load_documents(spark, base)
     return score_table(spark, docs, tables.feature_rows(spark, base), "row_id")
+
+
+def evaluate_model_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Exact AUC of every usable document on the labelled transactions, with the rows that it can't score."""
+    models = load_documents(spark, base).collected
+    rows = lab.clean_labels(tables.txn_history(spark, base))
+    scores = scoring.score_models(rows, models, "txn_id", with_margin=True, keep=["label"])
+    # One row per document, class and margin from here on.
+    counts = stored(spark, scores.groupBy("doc_id", "label", "margin").agg(F.count(F.lit(1)).alias("rows")), "margins")
+    unscored = counts.groupBy("doc_id").agg(F.coalesce(F.sum(F.when(F.col("margin").isNull(), F.col("rows"))),
+                                                       F.lit(0)).alias("unscored"))
+    auc = ev.exact_auc(ev.usable_scores(counts, "label", "margin"), ["doc_id"], "label", "margin", rows="rows")
+    return unscored.join(auc, "doc_id", "left").select(
+        "doc_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives", "unscored")], "auc")
+
+
+def preview_scored_rows(spark: SparkSession, base: str, rows: int = 20) -> DataFrame:
+    """The first typed rows by id, beside their predictions under every usable document."""
+    first = tables.feature_rows(spark, base).orderBy("row_id").limit(rows)
+    scores = scoring.score_models(first, load_documents(spark, base).collected, "row_id")
+    return scores.join(first, "row_id").select("doc_id", "row_id", "f1", "f2", "f3", "prediction", "probability_1")
+
+
+def score_drift_by_merchant(spark: SparkSession, base: str) -> DataFrame:
+    """Per document and merchant: share of new transactions scored above 0.5 against the historical label rate."""
+    new = tables.txn_to_score(spark, base).where("merchant IS NOT NULL").withColumn("name", F.col("merchant"))
+    scores = scoring.score_models(new, load_documents(spark, base).collected, "txn_id", keep=["name"])
+    flagged = scores.groupBy("doc_id", F.col("name").alias("merchant")).agg(
+        F.count("probability_1").alias("scored"), F.avg((F.col("probability_1") > 0.5).cast("int")).alias("flagged_share"))
+    history = lab.clean_labels(tables.txn_history(spark, base), columns=["merchant", "label"]).groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("labelled"), F.avg("label").alias("label_rate"))
+    return flagged.join(history, "merchant", "left").select(
+        "doc_id", "merchant", "scored", "flagged_share", F.coalesce("labelled", F.lit(0)).alias("labelled"), "label_rate",
+        (F.col("flagged_share") - F.col("label_rate")).alias("drift"))

@@ -5,7 +5,7 @@ many models.
 - models: one row per model: target, classes, how trees combine, math type,
   and the logit link's coefficient and intercept.
 - fields: data fields with their input rules (replacements for missing and
-  invalid values).
+  invalid values); ``usage`` is target, active, or unused by the model.
 - trees: one row per tree with its weight and missing-value rules.
 - nodes: one row per tree node in document pre-order, with child order,
   predicate, score and default branch.
@@ -108,7 +108,7 @@ class CollectedModels:
         return sum(len(self.nodes.get((doc_id, t["tree_id"]), [])) for t in self.trees.get(doc_id, []))
 
     def inputs(self, doc_id: int) -> list[dict]:
-        return [f for f in self.fields.get(doc_id, []) if f["usage"] != "target"]
+        return [f for f in self.fields.get(doc_id, []) if f["usage"] == "active"]
 
 
 def transaction_fields(spark: SparkSession, labels: dict[str, list[str]], means: dict[str, float],

@@ -38,6 +38,8 @@ DATA_TYPES = {"string", "double", "float", "integer"}
 MISSING_STRATEGIES = {"nullPrediction", "defaultChild"}
 NO_TRUE_CHILD = {"returnLastPrediction", "returnNullPrediction"}
 COMBINE = {"weightedSum", "sum"}
+#: Usage of a data field outside the top-level mining schema: scoring doesn't need it.
+UNUSED = "unused"
 
 
 class Rejected(Exception):
@@ -153,7 +155,7 @@ def parse_document(text: str) -> dict:
             values.append(v.get("value"))
         fields.append({"position": pos, "name": df_el.get("name"), "optype": optype, "data_type": dtype,
                        "categories": values or None, "missing_value": None, "invalid_value": None,
-                       "usage": "active"})
+                       "usage": UNUSED})
     by_name = {f["name"]: f for f in fields}
 
     if model.get("functionName") != "classification":
@@ -168,6 +170,7 @@ def parse_document(text: str) -> dict:
         if name not in by_name:
             raise _unsupported(f"mining field {name!r} is not a data field")
         usage = _attr_in(mf, "usageType", {"target", "active", "predicted"}, "active")
+        by_name[name]["usage"] = "active"
         if usage in ("target", "predicted"):
             target = name
             by_name[name]["usage"] = "target"
@@ -189,6 +192,9 @@ def parse_document(text: str) -> dict:
     if any(n == "Output" for n, _ in mkids):
         _check_output(_one(mkids, "Output", "MiningModel"), classes)
 
+    # Only the mining schema's fields reach the trees.
+    by_name = {name: f for name, f in by_name.items() if f["usage"] != UNUSED}
+
     chain = _one(mkids, "Segmentation", "MiningModel")
     if chain.get("multipleModelMethod") != "modelChain":
         raise _unsupported(f"top segmentation {chain.get('multipleModelMethod')!r}")
@@ -234,10 +240,17 @@ def parse_document(text: str) -> dict:
 
     coefficient, intercept = _parse_link(link[0][1], classes, ens_output, target)
     models = {"target": target, "classes": classes, "combine": combine, "math_type": math,
-              "coefficient": coefficient, "intercept": intercept, "trees": len(trees)}
+              "coefficient": coefficient, "intercept": intercept, "trees": len(trees),
+              "outputs": final_outputs(root)}
     return {"model": models, "fields": fields, "trees": trees, "nodes": nodes}
 
 
+def final_outputs(root) -> list[str]:
+    """Names of the output fields at any level, in document order, without those marked as not final."""
+    return [el.get("name") for el in root.iter(f"{{{PMML_NS}}}OutputField")
+            if el.get("isFinalResult", "true").strip() not in ("false", "0")]
+
+
 def _check_inner_schema(schema, by_name):
     for _, mf in _children(schema, "MiningField"):
         if mf.get("name") not in by_name:
@@ -341,57 +354,55 @@ def _parse_tree(tree_el, tree_id, weight, by_name):
         elif n == "Output":
             raise _unsupported("tree outputs")
     root = _one(kids, "Node", "TreeModel")
-    nodes = []
-    depth = _walk(root, None, 0, 0, nodes, casts, by_name, tree_id)
-    for node in nodes:
-        node["default_child"] = node.pop("_default")
+    nodes, depth = _walk(root, casts, by_name, tree_id)
     tree = {"tree_id": tree_id, "weight": weight, "missing_strategy": missing, "no_true_child_strategy": no_true,
             "nodes": len(nodes), "depth": depth}
     return tree, nodes
 
 
-def _walk(el, parent_id, sibling, level, out, casts, by_name, tree_id) -> int:
-    node_id = len(out)
-    kids = _children(el, "True", "SimplePredicate", "Node", "ScoreDistribution", "False", "CompoundPredicate",
-                     "SimpleSetPredicate")
-    if not kids or kids[0][0] not in ("True", "SimplePredicate"):
-        raise _unsupported("a node must start with a True or simple predicate")
-    for n, _ in kids[1:]:
-        if n != "Node":
-            raise _unsupported(f"element {n} inside a node")
-    pname, pred = kids[0]
-    rec = {"tree_id": tree_id, "node_id": node_id, "parent_id": parent_id, "sibling_order": sibling,
-           "op": "true", "field": None, "cast_type": None, "num_value": None, "str_value": None,
-           "score": _number(el.get("score"), "node score") if el.get("score") is not None else None,
-           "_default": None}
-    if pname == "SimplePredicate":
-        op = _attr_in(pred, "operator", COMPARISONS)
-        field = pred.get("field")
-        if field in casts:
-            rec["field"], rec["cast_type"] = casts[field], "float"
-        elif field in by_name:
-            rec["field"] = field
-        else:
-            raise _unsupported(f"predicate on unknown field {field!r}")
-        rec["op"] = op
-        if op == "equal":
-            rec["str_value"] = pred.get("value")
-        else:
-            rec["num_value"] = _number(pred.get("value"), "split value")
-    out.append(rec)
-    depth = level
-    ids = {}
-    for i, (_, child) in enumerate(kids[1:]):
-        child_id = len(out)
-        if child.get("id") is not None:
-            ids[child.get("id")] = child_id
-        depth = max(depth, _walk(child, node_id, i, level + 1, out, casts, by_name, tree_id))
-    default = el.get("defaultChild")
-    if default is not None:
-        if default not in ids:
+def _walk(root, casts, by_name, tree_id) -> tuple[list[dict], int]:
+    """Records of all nodes in document order, and the depth of the tree; however deep it is."""
+    out, depth = [], 0
+    todo = [(root, None, 0, 0)]
+    while todo:
+        el, parent, sibling, level = todo.pop()
+        kids = _children(el, "True", "SimplePredicate", "Node", "ScoreDistribution", "False", "CompoundPredicate",
+                         "SimpleSetPredicate")
+        if not kids or kids[0][0] not in ("True", "SimplePredicate"):
+            raise _unsupported("a node must start with a True or simple predicate")
+        for n, _ in kids[1:]:
+            if n != "Node":
+                raise _unsupported(f"element {n} inside a node")
+        pname, pred = kids[0]
+        rec = {"tree_id": tree_id, "node_id": len(out), "parent_id": None if parent is None else parent["node_id"],
+               "sibling_order": sibling, "op": "true", "field": None, "cast_type": None, "num_value": None,
+               "str_value": None, "default_child": None,
+               "score": _number(el.get("score"), "node score") if el.get("score") is not None else None}
+        if pname == "SimplePredicate":
+            op = _attr_in(pred, "operator", COMPARISONS)
+            field = pred.get("field")
+            if field in casts:
+                rec["field"], rec["cast_type"] = casts[field], "float"
+            elif field in by_name:
+                rec["field"] = field
+            else:
+                raise _unsupported(f"predicate on unknown field {field!r}")
+            rec["op"] = op
+            if op == "equal":
+                rec["str_value"] = pred.get("value")
+            else:
+                rec["num_value"] = _number(pred.get("value"), "split value")
+        default = el.get("defaultChild")
+        if default is not None and all(child.get("id") != default for _, child in kids[1:]):
             raise _unsupported(f"default child {default!r} is not a child")
-        rec["_default"] = ids[default]
-    return depth
+        if parent is not None and el.get("id") is not None and parent["default"] == el.get("id"):
+            parent["default_child"] = len(out)
+        out.append(rec | {"default": default})
+        depth = max(depth, level)
+        todo += reversed([(child, out[-1], i, level + 1) for i, (_, child) in enumerate(kids[1:])])
+    for rec in out:
+        del rec["default"]
+    return out, depth
 
 
 # --- Spark side ---------------------------------------------------------------
@@ -404,6 +415,7 @@ RECORD = T.StructType(
     + [f for f in FIELDS.fields if f.name != "doc_id"]
     + [f for f in TREES.fields if f.name not in ("doc_id",)]
     + [f for f in NODES.fields if f.name not in ("doc_id", "tree_id")]
+    + [T.StructField("outputs", T.ArrayType(T.StringType()))]
 )
 # "trees" (count) is in MODELS and "nodes" (count) in TREES; names stay unique.
 _RECORD_NAMES = [f.name for f in RECORD.fields]
@@ -415,7 +427,7 @@ def _records(doc_id: int, doc_name: str, text: str) -> list[dict]:
     except Rejected as rej:
         return [{"kind": "reject", "doc_id": doc_id, "doc_name": doc_name, "reason": rej.reason,
                  "detail": rej.detail}]
-    except (ET.ParseError, RecursionError) as err:
+    except ET.ParseError as err:
         return [{"kind": "reject", "doc_id": doc_id, "doc_name": doc_name, "reason": NOT_WELL_FORMED,
                  "detail": str(err)}]
     out = [dict(parsed["model"], kind="model", doc_id=doc_id, doc_name=doc_name)]
@@ -468,5 +480,10 @@ def rejected_documents(records: DataFrame) -> DataFrame:
     return records.filter(F.col("kind") == "reject").select("doc_id", "doc_name", "reason", "detail")
 
 
+def declared_outputs(records: DataFrame) -> DataFrame:
+    """doc_id and names of the final outputs of every accepted document."""
+    return records.filter(F.col("kind") == "model").select("doc_id", "outputs")
+
+
 def accepted_names(records: DataFrame) -> DataFrame:
     return records.filter(F.col("kind") == "model").select("doc_id", "doc_name")
