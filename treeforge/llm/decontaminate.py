@@ -10,10 +10,10 @@ item is reported when the marked words cover enough of it.
 
 Seeds are compared by rolling Karp-Rabin hashes of 64 bits.  A shared passage
 is a chain of neighbouring seeds, so its length needs no second look at the
-texts.
+texts.  An item with fewer words than a seed is a seed by itself, so it is found
+where it stands whole.
 
-Defined results: null and empty texts share nothing; an item with fewer words
-than a seed cannot be found; repeated items are reported once each; a repeated
+Defined results: null and empty texts, and those without a word, share nothing; repeated items are reported once each; a repeated
 document row counts once.
 """
 
@@ -35,25 +35,29 @@ MAP_BITS = 24
 MARK = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
-def _seeds(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Seed hashes with their text and word position, and the number of words of each text."""
+def _seeds(data: np.ndarray, offsets: np.ndarray, sizes: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each size: seed hashes with their text and word position, and the number of words of each text."""
     data = LOWER[data]
     words = find_words(data, offsets, MARK[data])
-    seeds = gram_hashes(word_hashes(data, words), size)
-    at = np.flatnonzero(within(words.bounds, size, len(seeds)))
-    owner = words.rows()[at]
-    return seeds[at], owner, at - words.bounds[owner], np.diff(words.bounds)
+    hashes = word_hashes(data, words)
+    for size in sizes:
+        seeds = gram_hashes(hashes, size)
+        at = np.flatnonzero(within(words.bounds, size, len(seeds)))
+        owner = words.rows()[at]
+        yield seeds[at], owner, at - words.bounds[owner], np.diff(words.bounds)
 
 
 def item_seeds(items: DataFrame, size: int) -> DataFrame:
-    """``item_id, seed, item_at, item_words`` of every item."""
+    """``item_id, seed, item_at, item_words`` of every item; one that is shorter than ``size`` has itself as seed."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
-                seeds, owner, at, n = _seeds(data, offsets, size)
-                yield pa.record_batch([batch.column(0).take(pa.array(owner + row)), pa.array(seeds.view(np.int64)),
-                                       pa.array(at.astype(np.int32)), pa.array(n[owner].astype(np.int32))],
-                                      names=["item_id", "seed", "item_at", "item_words"])
+                for k, (seeds, owner, at, n) in enumerate(_seeds(data, offsets, list(range(1, size + 1))), start=1):
+                    own = n[owner] == k if k < size else n[owner] >= k
+                    yield pa.record_batch([batch.column(0).take(pa.array(owner[own] + row)),
+                                           pa.array(seeds[own].view(np.int64)), pa.array(at[own].astype(np.int32)),
+                                           pa.array(n[owner[own]].astype(np.int32))],
+                                          names=["item_id", "seed", "item_at", "item_words"])
 
     kind = items.schema[0].dataType.simpleString()
     return items.mapInArrow(read, f"item_id {kind}, seed long, item_at int, item_words int")
@@ -112,21 +116,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, seed_words: int
     items = item_seeds(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")),
                        seed_words)
     known = spark.sparkContext.broadcast(seed_map(items))
+    sizes = sorted(r[0] for r in items.select(F.least("item_words", F.lit(seed_words))).distinct().collect())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
-                seeds, owner, at, _ = _seeds(data, offsets, seed_words)
-                bit = (seeds & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
-                hit = np.flatnonzero((known.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
-                yield pa.record_batch([batch.column(0).take(pa.array(owner[hit] + row)),
-                                       pa.array(seeds[hit].view(np.int64)), pa.array(at[hit].astype(np.int32))],
-                                      names=["doc_id", "seed", "doc_at"])
+                for seeds, owner, at, _ in _seeds(data, offsets, sizes):
+                    bit = (seeds & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+                    hit = np.flatnonzero((known.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+                    yield pa.record_batch([batch.column(0).take(pa.array(owner[hit] + row)),
+                                           pa.array(seeds[hit].view(np.int64)), pa.array(at[hit].astype(np.int32))],
+                                          names=["doc_id", "seed", "doc_at"])
 
     def cover(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            tiles = [tile(np.array([p["doc_at"] for p in pairs]), np.array([p["item_at"] for p in pairs]), seed_words)
-                     for pairs in frame["pairs"]]
+            tiles = [tile(np.array([p["doc_at"] for p in pairs]), np.array([p["item_at"] for p in pairs]),
+                          min(seed_words, int(words))) for pairs, words in zip(frame["pairs"], frame["item_words"])]
             share = [sum(n for _, _, n in t) / words for t, words in zip(tiles, frame["item_words"])]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "item_id": frame["item_id"], "coverage": share,
                                 "tiles": [[{"doc_at": d, "item_at": i, "words": n} for d, i, n in t] for t in tiles]})

@@ -30,11 +30,14 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 
+#: Comments, elements without text of their own, tags, and declarations.  What is left open runs to the end of the
+#: page, as in a browser, so no part of a broken page is read twice.  Only ``svg`` can close itself.
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|object)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
