@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import calibration
 from ..operators import evaluation as ev
+from ..operators import explain
 from ..operators import labels as lab
 from ..operators import scoring
 from ..sources import pmml_reader, tables
@@ -256,3 +258,32 @@ def score_drift_by_merchant(spark: SparkSession, base: str) -> DataFrame:
     return flagged.join(history, "merchant", "left").select(
         "doc_id", "merchant", "scored", "flagged_share", F.coalesce("labelled", F.lit(0)).alias("labelled"), "label_rate",
         (F.col("flagged_share") - F.col("label_rate")).alias("drift"))
+
+
+def explain_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How much each input raised or lowered the margin of every transaction, for every usable document."""
+    models = load_documents(spark, base).collected
+    df = tables.txn_to_score(spark, base)
+    return explain.explain_scores(df, models, scoring.usable_docs(models, df.schema), "txn_id")
+
+
+def calibrate_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Margins of every transaction as probabilities that match the label rates of labelled transactions."""
+    models = load_documents(spark, base).collected
+    labelled, new = lab.clean_labels(tables.txn_history(spark, base)), tables.txn_to_score(spark, base)
+    usable = [d for d in scoring.usable_docs(models, new.schema) if not scoring.missing_inputs(models, d, labelled.schema)]
+    known = scoring.score_models(labelled, models, "txn_id", usable, with_margin=True, keep=["label"])
+    scores = stored(spark, scoring.score_models(new, models, "txn_id", usable, with_margin=True).select(
+        "doc_id", "txn_id", "margin"), "margins")
+    found = calibration.calibrate(scores, calibration.isotonic_curves(known.select("doc_id", "label", "margin")))
+    return found.select("doc_id", "txn_id", "margin", "calibrated_probability_1")
+
+
+def load_document_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Read a folder of document files into model tables, written under ``output``, and report on each file."""
+    docs = DocumentSet(pmml_reader.document_files(spark, folder))
+    _write_tables(spark, docs.tables, output or run_dir(spark, "model_tables"))
+    accepted = F.bool_or(F.col("kind") == "model")
+    return docs.records.groupBy("doc_id").agg(
+        F.max("doc_name").alias("file_name"), accepted.alias("accepted"), F.max("reason").alias("reason"),
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("field", "tree", "node")]).drop("doc_id")

@@ -13,6 +13,9 @@ from ..operators import synthetic
 from ..operators.joins import lookup_side
 from ..sources import tables
 
+#: Of several deliveries of a transaction, the greatest by these columns is current.
+DELIVERY_ORDER = ["ingest_ts", "event_ts", "merchant", "channel", "amount", "age", "days", "label", "note"]
+
 
 def clean_labels(spark: SparkSession, base: str) -> DataFrame:
     """Labelled transactions whose raw label reads as class 0 or 1."""
@@ -169,6 +172,5 @@ def current_transactions(spark: SparkSession, base: str) -> DataFrame:
     Rows are compared whole, so values of different rows never mix.
     """
     rows = tables.txn_history(spark, base)
-    order = ["ingest_ts", "event_ts", "merchant", "channel", "amount", "age", "days", "label", "note"]
-    latest = rows.groupBy("txn_id").agg(F.max(F.struct(*order)).alias("latest"))
+    latest = rows.groupBy("txn_id").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("latest"))
     return latest.select(*[F.col(c) if c == "txn_id" else F.col(f"latest.{c}") for c in rows.columns])

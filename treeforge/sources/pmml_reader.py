@@ -16,11 +16,13 @@ projected.
 
 from __future__ import annotations
 
+import codecs
+import re
 import xml.etree.ElementTree as ET
 from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -461,6 +463,38 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "doc_name", "pmml").mapInPandas(_parse_batches, RECORD)
 
 
+def document_text(content: bytes) -> str:
+    """A document file's text in the encoding that its first bytes tell, UTF-8 if they don't; empty if it doesn't fit."""
+    declared = re.match(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z0-9._-]+)""", content)
+    encoding = "utf-8-sig"
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        encoding = "utf-16"
+    elif declared and declared[1].lower() not in (b"utf-8", b"utf8"):
+        encoding = declared[1].decode("ascii")
+    try:
+        return content.decode(encoding)
+    except (UnicodeDecodeError, LookupError):
+        return ""
+
+
+def document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, doc_name, pmml`` of the files in a folder; the name is the file's.
+
+    A file named by a number has it as its id, any other a negative id from its name.
+    Files of no bytes are passed over, as by all of Spark's file readers.
+    """
+    from ..session import ship_package
+
+    ship_package(spark)
+    files = spark.read.format("binaryFile").load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    number = F.regexp_extract("doc_name", r"^(0|[1-9][0-9]{0,17})\.[^.]*$", 1).try_cast("long")
+    decode = F.pandas_udf(lambda contents: contents.map(document_text), "string")
+    return files.select(name.alias("doc_name"), "content").select(
+        F.coalesce(number, F.xxhash64("doc_name").bitwiseOR(F.lit(-1 << 63))).alias("doc_id"), "doc_name",
+        decode("content").alias("pmml"))
+
+
 def _project(records: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     return records.filter(F.col("kind") == kind).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
