@@ -70,15 +70,13 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def train_machine(positive: np.ndarray, negative: np.ndarray, penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
-    """Weights and bias of a linear machine with squared hinge loss, by accelerated gradient descent."""
-    x = np.ones((len(positive) + len(negative), positive.shape[1] + 1), np.float32)
-    x[:len(positive), :-1], x[len(positive):, :-1] = positive, negative
-    y = np.concatenate([np.full(len(positive), 1.0), np.full(len(negative), -1.0)]).astype(np.float32)
-    share = np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    """Weights of a linear machine with squared hinge loss, by accelerated gradient descent; both classes weigh the same."""
+    w = ahead = np.zeros(positive.shape[1], np.float32)
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        following = ahead - 0.25 * (penalty * ahead - 2 * x.T @ (share * y * slack))
+        slope = penalty * ahead
+        for x, side in ((positive, np.float32(1)), (negative, np.float32(-1))):
+            slope -= x.T @ (np.maximum(0, 1 - side * (x @ ahead)) * (side / np.float32(len(x))))
+        following = ahead - 0.25 * slope
         ahead = following + step / (step + 3) * (following - w)
         w = following
     return w
@@ -92,10 +90,12 @@ class PairwiseMachines:
     weights: np.ndarray
 
     @classmethod
-    def train(cls, x: np.ndarray, labels: np.ndarray) -> PairwiseMachines:
+    def train(cls, x: np.ndarray, labels: list[str]) -> PairwiseMachines:
+        """Train on rows that end in a 1 and lie class by class, so that no machine copies its rows."""
         classes = sorted(set(labels))
-        machines = [train_machine(x[labels == a], x[labels == b]) for a, b in combinations(classes, 2)]
-        return cls(classes, np.array(machines, np.float32).reshape(-1, x.shape[1] + 1))
+        rows = {c: x[labels.index(c):labels.index(c) + labels.count(c)] for c in classes}
+        machines = [train_machine(rows[a], rows[b]) for a, b in combinations(classes, 2)]
+        return cls(classes, np.array(machines, np.float32).reshape(-1, x.shape[1]))
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the winner and its confidence, from 0.5 to 1 for two classes."""
@@ -118,9 +118,17 @@ class LanguageModel:
 
     @classmethod
     def train(cls, x: np.ndarray, languages: np.ndarray) -> LanguageModel:
-        family = np.array([FAMILY.get(language, language) for language in languages], object)
-        return cls(PairwiseMachines.train(x, family),
-                   {f: PairwiseMachines.train(x[family == f], languages[family == f]) for f in sorted(set(family))})
+        order = sorted(range(len(x)), key=lambda i: (FAMILY.get(languages[i], languages[i]), languages[i]))
+        languages = [languages[i] for i in order]
+        families = [FAMILY.get(language, language) for language in languages]
+        rows = np.ones((len(x), x.shape[1] + 1), np.float32)
+        for place, i in enumerate(order):
+            rows[place, :-1] = x[i]
+        members = {}
+        for f in sorted(set(families)):
+            own = slice(families.index(f), families.index(f) + families.count(f))
+            members[f] = PairwiseMachines.train(rows[own], languages[own])
+        return cls(PairwiseMachines.train(rows, families), members)
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found, score = np.full(len(x), UNKNOWN, object), np.zeros(len(x))
