@@ -16,14 +16,16 @@ Tuning cost is kept down without changing what is computed:
   and every AUC is computed by one distributed aggregation.
 
 The tuned result (metrics, refitted pipeline, document) is written under the
-shared folder keyed by the input files, so the export and scoring jobs that
-need the tuned model reuse it instead of tuning again.
+shared folder keyed by the input files and the code that trains, so the jobs
+that need the tuned model reuse it instead of tuning again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -153,7 +155,8 @@ class TunedGbt:
 
 def _tuning_key(spark: SparkSession, base: str, seed: int, grid: Grid) -> str:
     files = file_versions(spark, tables.table_path(base, "txn_history"))
-    text = json.dumps({"input": files, "seed": seed, "grid": grid.build()}, sort_keys=True)
+    code = [inspect.getsource(m) for m in (sys.modules[__name__], feat, gbt, ev, lab, spl)]
+    text = json.dumps({"input": files, "seed": seed, "grid": grid.build(), "code": code}, sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
