@@ -29,7 +29,7 @@ from ..sources import tables
 from ..sources.model_tables import CollectedModels
 from ..sources.pmml_reader import parse_document
 from ..sources.pmml_writer import render_documents
-from .second_order import _transaction_data, export_model, train_rounds
+from .second_order import _transaction_data, export_model
 
 DEFAULTS = BoostSettings()
 OUTPUTS = ["probability_1", "prediction"]
@@ -100,8 +100,8 @@ class SecondOrderClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrita
         prep, features, prepared = _transaction_data(spark, rows, rows, categorical, numeric)
         data = prepared.select("label", *[f.column for f in features], F.lit(0).alias("model"), F.lit(False).alias("is_eval"))
         trainer = bst.Trainer(data, features, [bst.ModelConfig(0, depth, step, rounds)])
-        train_rounds(trainer)
-        trainer.margins().unpersist()
+        bst.train_rounds(trainer)
+        trainer.release()
         exported = export_model(spark, trainer.results[0], prep, 0, categorical, numeric, keep_unknown=True)
         return SecondOrderModel(render_documents(exported).first()["pmml"])
 

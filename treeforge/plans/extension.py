@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import boosting as bst
-from ..operators import evaluation as ev
 from ..operators import labels as lab
 from ..operators import scoring
 from ..operators import split as spl
@@ -15,7 +14,7 @@ from ..sources import tables
 from ..sources.model_tables import NODES, TREES, CollectedModels, ModelTables
 from ..sources.pmml_writer import render_documents
 from .documents import DocumentSet
-from .second_order import DEPTH, ETA, train_rounds
+from .second_order import DEPTH, ETA
 from .training import write_documents
 
 ROUNDS = 20
@@ -77,7 +76,7 @@ def extend_document(rows: DataFrame, docs: DocumentSet, doc_id: int, path: str,
         "_row", "label", F.col("is_test").alias("is_eval"), F.lit(0).alias("model"), *[f.column for f in features],
         (model["intercept"] + model["coefficient"] * F.col("margin")).alias("log_odds")), "extension_data")
     trainer = bst.Trainer(data, features, [bst.ModelConfig(0, depth, eta, rounds)], start="log_odds")
-    train_rounds(trainer)
+    bst.train_rounds(trainer)
 
     written = write_documents(render_documents(longer_document(spark, docs.tables, models, doc_id, trainer.results[0])), path)
     again = scoring.score_models(rows, DocumentSet(written).collected, "_row", [doc_id])
@@ -86,12 +85,11 @@ def extend_document(rows: DataFrame, docs: DocumentSet, doc_id: int, path: str,
     if off is not None and off > TOLERANCE:
         raise RuntimeError(f"document {doc_id}: the written probabilities differ by {off} from those in training")
 
-    staged = stored(spark, trainer.staged_margins(list(range(trainer.round + 1))), "extension_rounds")
-    loss = staged.where("NOT is_eval").groupBy("round").agg(
-        F.avg(bst.log_loss(F.col("label"), F.col("staged"))).alias("train_logloss"))
-    auc = ev.exact_auc(staged.where("is_eval"), ["round"], "label", "staged").select("round", F.col("auc").alias("test_auc"))
-    return loss.join(auc, "round", "left").select(F.lit(doc_id).cast("long").alias("doc_id"), F.col("round").cast("int"),
-                                                  "train_logloss", "test_auc")
+    rounds = list(range(trainer.round + 1))
+    auc = trainer.held_out_auc(rounds).withColumnRenamed("auc", "test_auc")
+    found = stored(spark, trainer.training_loss(rounds).join(auc, ["model", "round"], "left"), "extension_rounds")
+    trainer.release()
+    return found.select(F.lit(doc_id).cast("long").alias("doc_id"), "round", "train_logloss", "test_auc")
 
 
 def extend_trained_document(spark: SparkSession, base: str) -> DataFrame:

@@ -56,7 +56,7 @@ def release_best(clean: DataFrame, docs: DataFrame, path: str, settings: GbtSett
         # The largest id, so that the challenger loses ties.
         challenger = max(models.doc_ids(), default=0) + 1
         folder = run_dir(spark, "challenger")
-        fitted = export_tables(spark, fit_pipeline(train, settings, rows=sum(classes.values())), challenger, f"{folder}/mllib")
+        fitted = export_tables(spark, fit_pipeline(train, settings), challenger, f"{folder}/mllib")
         written = write_documents(render_documents(fitted), f"{folder}/document", {challenger: "challenger"})
         models = gbt.merge_collected([models, DocumentSet(written).collected])
         contestants = [*contestants, challenger]
