@@ -42,6 +42,13 @@ def test_words_count_wherever_they_stand():
     assert len(list(secret_scan.joined_words(text))) > 3
 
 
+def test_every_word_counts():
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    tokens = [token for style, token in secret_scan.joined_words(" ".join(words)) if style == secret_scan.PLAIN]
+    # A token may cut its last word to its own length.
+    assert sum(not any(w in token for token in tokens) for w in words) <= len(tokens) < len(words) / 5
+
+
 def test_short_items_are_found_whole(spark):
     items = spark.createDataFrame([(1, "capital city Paris"), (2, "What?"), (3, "one two three four five six"), (4, " .")],
                                   "item_id long, text string")

@@ -8,8 +8,8 @@ of the three standardised deviations, so a random string scores low and words
 score high.
 
 How often words score low depends on their length and alphabet and differs
-between corpora, so the false-discovery control is fitted to the corpus: the
-short words of the texts are joined to word-like tokens of every length, as
+between corpora, so the false-discovery control is fitted to the corpus: all
+short words of all texts are joined to word-like tokens of every length, as
 plain words, names in capitals, camel case and slugs.  Their scores tell how
 many word-like tokens pass at each threshold, and the real tokens that score
 high tell how many word-like tokens there are.  For each alphabet and length,
@@ -23,11 +23,13 @@ once each; positions are in code points, the end is exclusive.
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +55,22 @@ ALPHABETS = {
     "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-_SETS = {name: frozenset(symbols) for name, symbols in ALPHABETS.items()}
-_RANKS = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ALPHABETS.items()}
+BASE32 = list(ALPHABETS).index("base32")
+SIZES = np.array([len(symbols) for symbols in ALPHABETS.values()])
+#: The place of each byte in each alphabet; -1 if it has none.
+RANKS = np.full((len(ALPHABETS), 256), -1)
+for _ranks, _symbols in zip(RANKS, ALPHABETS.values()):
+    _ranks[np.frombuffer(_symbols.encode(), np.uint8)] = np.arange(len(_symbols))
 SHORTEST, LONGEST, STEPS = 16, 64, 10
 #: A short word between white space, perhaps before a mark.
 SHORT_WORD = re.compile(r"(?<!\S)[A-Za-z]{2,15}(?=[.,;:!?]?(?:\s|$))")
-#: Joined tokens are drawn in so many lengths from each text; rates are taken over so many lengths.
-JOINED, NEAR = 3, 8
+#: Rates are taken over so many lengths.
+NEAR = 8
+#: Tokens that are scored at once.
+TOGETHER = 4096
 #: Ways to write word-like tokens; a token is compared with those of its own alphabet.
 PLAIN, CAPITALS, MIXED = range(3)
-STYLES = {"base32": CAPITALS, "base36": CAPITALS, "base64": MIXED}
+STYLES = np.array([{"base32": CAPITALS, "base36": CAPITALS, "base64": MIXED}.get(name, PLAIN) for name in ALPHABETS])
 
 
 def known_forms(text: str) -> list[tuple[int, int, int]]:
@@ -75,42 +83,46 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
-def encoding(token: str) -> str:
-    """The smallest alphabet that holds every symbol of the token."""
-    symbols = set(token)
-    if token == token.upper() and symbols <= _SETS["base32"] and len(symbols & set("234567")):
-        return "base32"
-    return next((name for name in ("decimal", "hex", "letters", "base36") if symbols <= _SETS[name]), "base64")
+def judge(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest alphabet that holds every symbol of each token, and the token's deviation.
+
+    That is the largest standardised deviation from even, independent symbols;
+    a random string has about 1 to 3.
+    """
+    tokens = [t.rstrip("=").replace("-", "+").replace("_", "/") for t in tokens]
+    data = np.frombuffer("".join(tokens).encode(), np.uint8)
+    n = np.array([len(t) for t in tokens])
+    starts, owner = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
+    fits = np.logical_and.reduceat(RANKS[:, data] >= 0, starts, axis=1)
+    # Capitals count as base32 only with one of its digits.
+    fits[BASE32] &= np.logical_or.reduceat((data >= ord("2")) & (data <= ord("7")), starts)
+    alphabet = np.where(fits[BASE32], BASE32, fits.argmax(axis=0))
+    values, size = RANKS[alphabet[owner], data], SIZES[alphabet]
+
+    counts = np.bincount(owner * SIZES.max() + values, minlength=len(n) * SIZES.max()).reshape(len(n), -1)
+    chi = (counts * counts).sum(axis=1) * size / n - n
+    uniform = (chi - (size - 1)) / np.sqrt(2 * (size - 1) * (1 - 1 / n))
+
+    def neighbours(pairs: np.ndarray) -> np.ndarray:
+        """Sums over the pairs of neighbours inside each token."""
+        pairs = np.concatenate([[0], pairs])
+        pairs[starts] = 0
+        return np.add.reduceat(pairs, starts)
+
+    centred = values - ((size - 1) / 2)[owner]
+    above = centred > 0
+    high, runs = np.add.reduceat(above.astype(int), starts), 1 + neighbours(above[1:] != above[:-1])
+    expected = 1 + 2 * high * (n - high) / n
+    spread = np.sqrt(np.maximum((expected - 1) * (expected - 2) / (n - 1), 1e-9))
+    switching = np.where((high > 0) & (high < n), np.abs(runs - expected) / np.maximum(spread, 0.5), np.sqrt(n))
+
+    serial = np.abs(neighbours(centred[1:] * centred[:-1])) / ((size * size - 1) / 12 * np.sqrt(n - 1))
+    return alphabet, np.maximum(np.maximum(uniform, switching), serial)
 
 
 def deviation(token: str) -> float:
-    """Largest standardised deviation from even, independent symbols; a random string has about 1 to 3."""
-    token = token.rstrip("=").replace("-", "+").replace("_", "/")
-    name = encoding(token)
-    ranks = _RANKS[name]
-    values = [ranks[c] for c in token]
-    n, size = len(values), len(ranks)
-    counts: dict[int, int] = {}
-    for v in values:
-        counts[v] = counts.get(v, 0) + 1
-    chi = sum(c * c for c in counts.values()) * size / n - n
-    uniform = (chi - (size - 1)) / math.sqrt(2 * (size - 1) * (1 - 1 / n))
-
-    middle = (size - 1) / 2
-    above = [v > middle for v in values]
-    high = sum(above)
-    runs = 1 + sum(a != b for a, b in zip(above, above[1:]))
-    if 0 < high < n:
-        expected = 1 + 2 * high * (n - high) / n
-        spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 1e-9))
-        switching = abs(runs - expected) / max(spread, 0.5)
-    else:
-        switching = math.sqrt(n)
-
-    centred = [v - middle for v in values]
-    power = (size * size - 1) / 12
-    serial = abs(sum(a * b for a, b in zip(centred, centred[1:]))) / (power * math.sqrt(n - 1))
-    return max(uniform, switching, serial)
+    """How far one token is from even, independent symbols."""
+    return float(judge([token])[1][0])
 
 
 def is_word(token: str) -> bool:
@@ -118,25 +130,34 @@ def is_word(token: str) -> bool:
     return token.isalpha() and (token[1:].islower() or token.isupper())
 
 
-def _score(token: str) -> int:
-    return min(99, max(0, int(deviation(token) * STEPS)))
+def _scores(deviations: np.ndarray) -> np.ndarray:
+    return np.clip(deviations * STEPS, 0, 99).astype(int)
 
 
 def joined_words(text: str) -> Iterator[tuple[int, str]]:
-    """Word-like tokens made of the text's own short words, with their style; the text alone decides which."""
+    """Word-like tokens made of all short words of the text in turn, with their style.
+
+    The text alone decides how long they are.
+    """
     words = SHORT_WORD.findall(text)
     seed = zlib.crc32(text.encode("utf-8", "replace"))
-    for i in range(JOINED if words else 0):
-        at = (seed + i * len(words) // JOINED) % len(words)
+    number, end, i = str(seed % 997), 0, 0
+    while end < len(words):
         size = SHORTEST + (seed // 64 + i * 17) % (LONGEST - SHORTEST + 1)
-        run = words[at:at + size]
-        run += words[:min(at, size - len(run))]
-        number = str(seed % 997)
+        start, length = end, 0
+        while end < len(words) and length < size:
+            length, end = length + len(words[end]), end + 1
+        # Too few words at the end of a text go with those before them.
+        while start and length < SHORTEST:
+            start -= 1
+            length += len(words[start])
+        run = words[start:end]
         slug = number + "-" + "-".join(run).lower()
         for style, token in ((PLAIN, "".join(run).lower()), (CAPITALS, number + "".join(run).upper()),
                              (MIXED, slug if (seed + i) % 2 else "".join(w.capitalize() for w in run))):
-            if len(token) >= size:
+            if len(token) >= SHORTEST:
                 yield style, token[:size]
+        i += 1
 
 
 def _group(style: int, alone: bool, length: int) -> int:
@@ -146,12 +167,12 @@ def _group(style: int, alone: bool, length: int) -> int:
 
 def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        forms, tokens, words = [], [], []
-        for text in frame["text"]:
-            text = text or ""
+        texts = [text or "" for text in frame["text"]]
+        forms, tokens, waiting = [], [], []
+        for text in texts:
             found = known_forms(text)
             forms.append([{"start": s, "end": e, "kind": k} for s, e, k in found])
-            ahead, reach, kept, usual = iter(found), 0, [], {}
+            ahead, reach, kept = iter(found), 0, []
             span = next(ahead, None)
             for m in TOKEN.finditer(text):
                 token, start, end = m.group(), m.start(), m.end()
@@ -160,17 +181,21 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     reach, span = max(reach, span[1]), next(ahead, None)
                 if reach > start:
                     continue
-                # Words in capitals are scored like the lower-case words they are.
-                word = is_word(token)
-                token = token.lower() if word else token
-                style = PLAIN if word else STYLES.get(encoding(token.rstrip("=")), PLAIN)
-                kept.append({"start": start, "end": end, "group": _group(style, word, end - start),
-                             "score": _score(token)})
-            for style, token in joined_words(text):
-                place = (_group(style, False, len(token)), _score(token))
-                usual[place] = usual.get(place, 0) + 1
+                kept.append({"start": start, "end": end})
+                waiting.append((token, kept[-1]))
             tokens.append(kept)
-            words.append([{"group": n, "score": s, "n": c} for (n, s), c in usual.items()])
+        for some in batched(waiting, TOGETHER):
+            # Words in capitals are scored like the lower-case words they are.
+            alone = [is_word(token) for token, _ in some]
+            alphabets, far = judge([token.lower() if word else token for (token, _), word in zip(some, alone)])
+            for (_, told), word, style, score in zip(some, alone, STYLES[alphabets].tolist(), _scores(far).tolist()):
+                told |= {"group": _group(PLAIN if word else style, word, told["end"] - told["start"]), "score": score}
+        usual: Counter = Counter()
+        for some in batched((pair for text in texts for pair in joined_words(text)), TOGETHER):
+            scores = _scores(judge([token for _, token in some])[1]).tolist()
+            usual.update((_group(style, False, len(token)), score) for (style, token), score in zip(some, scores))
+        # Only totals over all texts count, so those of a batch stand in its first row.
+        words = [[{"group": n, "score": s, "n": c} for (n, s), c in usual.items()], *[[] for _ in texts[1:]]][:len(texts)]
         yield pd.DataFrame({"doc_id": frame["doc_id"], "forms": forms, "tokens": tokens, "words": words})
 
 
