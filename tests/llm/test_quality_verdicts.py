@@ -2,7 +2,7 @@
 
 import random
 
-from treeforge.llm.perplexity import judge_quality
+from treeforge.llm.perplexity import count_grams, judge_quality
 
 SCHEMA = "doc_id long, lang string, text string"
 
@@ -33,3 +33,10 @@ def test_a_null_language_has_its_own_band(spark):
     found = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert not found[100]
     assert sum(found[i] for i in range(60)) >= 55 and sum(found[200 + i] for i in range(90)) >= 85
+
+
+def test_every_byte_is_a_symbol_of_its_own(spark):
+    texts = ["1234", "1235", "ab.d", "ab!d", "жзий", "жзик", "1234", None]
+    counts = {r["gram"]: r["n"] for r in count_grams(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    grams = [t.encode()[i:i + 4] for t in texts if t for i in range(len(t.encode()) - 3)]
+    assert counts == {int.from_bytes(g): grams.count(g) for g in grams}

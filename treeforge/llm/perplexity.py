@@ -1,8 +1,7 @@
 """Quality rules with an n-gram language model: perplexity bands per language.
 
-Spark counts the character 4-grams of all texts over an alphabet of 64
-symbols, so there are at most 2^24 of them and the model has a fixed bound.
-From the counts come interpolated modified Kneser-Ney probabilities, kept as
+Spark counts the 4-grams of bytes of all texts; every byte is a symbol of its
+own, so letters, digits and marks of every script tell texts apart.  From the counts come interpolated modified Kneser-Ney probabilities, kept as
 sorted arrays of n-gram codes with their log probabilities.  A document's
 perplexity is that of its whole text.  Each language has a lower and an upper
 band around its quartiles, wider for short texts; documents outside are
@@ -25,53 +24,43 @@ from pyspark.sql import functions as F
 from ..session import ship_package, stored
 from .text import find_words, gram_hashes, mix, range_hashes, slices, within, word_hashes
 
-ORDER, BITS = 4, 6
-GRAMS = 1 << (ORDER * BITS)
-
-
-def _alphabet() -> np.ndarray:
-    """Symbol of each byte: letters by case, digits, white space, marks, and classes of other bytes."""
-    symbol = np.full(256, 56, np.uint32)
-    symbol[ord("a"):ord("z") + 1] = np.arange(26)
-    symbol[ord("A"):ord("Z") + 1] = np.arange(26, 52)
-    symbol[ord("0"):ord("9") + 1] = 52
-    symbol[[0x20, 0x09]] = 53
-    symbol[[0x0A, 0x0D]] = 54
-    symbol[[ord(c) for c in ".,;:'\"-()!?"]] = 55
-    symbol[0x80:] = 57 + np.arange(128) % 7
-    return symbol
-
-
-SYMBOL = _alphabet()
+ORDER, BITS = 4, 8
+#: Different 4-grams that a task keeps before it hands them on.
+KEPT = 1 << 20
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the 4-grams inside each text, and the range of codes of each text."""
-    symbols = SYMBOL[data]
     count = max(0, len(data) - ORDER + 1)
     codes = np.zeros(count, np.uint32)
     for i in range(ORDER):
-        codes = (codes << BITS) | symbols[i:i + count]
+        codes = (codes << BITS) | data[i:i + count]
     inside = within(offsets, ORDER, count)
     return codes[inside], np.concatenate([[0], np.cumsum(np.maximum(np.diff(offsets) - ORDER + 1, 0))])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(GRAMS, np.int64)
+    grams, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def told() -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(grams), 1 << 16):
+            yield pa.record_batch([pa.array(x[i:i + (1 << 16)].astype(np.int64)) for x in (grams, counts)], names=["gram", "n"])
+
     for batch in batches:
         for _, data, offsets in slices(batch.column(0)):
             seen, n = np.unique(_codes(data, offsets)[0], return_counts=True)
-            totals[seen] += n
-    seen = np.flatnonzero(totals)
-    for i in range(0, len(seen), 1 << 16):
-        part = seen[i:i + (1 << 16)]
-        yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(totals[part])], names=["gram", "n"])
+            merged, at = np.unique(np.concatenate([grams, seen]), return_inverse=True)
+            grams, counts = merged, np.bincount(at, np.concatenate([counts, n]), len(merged)).astype(np.int64)
+            if len(grams) > KEPT:
+                yield from told()
+                grams, counts = grams[:0], counts[:0]
+    yield from told()
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """``gram, n`` over all rows of a one-column table of texts."""
     ship_package(texts.sparkSession)
-    return texts.mapInArrow(_count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 class KneserNey:
