@@ -108,7 +108,7 @@ class SecondOrderClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrita
 
 def restore_second_order_model(spark: SparkSession, base: str) -> DataFrame:
     """Held-out transactions, scored by a fitted pipeline and by the copy that a new session loads."""
-    rows = stored(spark, spl.train_test_split(lab.clean_labels(tables.txn_history(spark, base))), "restore_rows")
+    rows = spl.written_split(lab.clean_labels(tables.txn_history(spark, base)))
     fitted, path = Pipeline(stages=[SecondOrderClassifier()]).fit(rows.where("NOT is_test")), run_dir(spark, "classifier")
     fitted.write().overwrite().save(f"{path}/model")
     first = stored(spark, fitted.transform(rows.where("is_test")), "restore_scores")

@@ -94,7 +94,7 @@ def extend_document(rows: DataFrame, docs: DocumentSet, doc_id: int, path: str,
 
 def extend_trained_document(spark: SparkSession, base: str) -> DataFrame:
     """Loss and AUC per round while every usable second-order document learns from the labelled transactions."""
-    rows = spl.train_test_split(lab.clean_labels(tables.txn_history(spark, base)))
+    rows = spl.written_split(lab.clean_labels(tables.txn_history(spark, base)))
     docs, folder = DocumentSet(tables.model_docs(spark, base)), run_dir(spark, "extended_documents")
     found = spark.createDataFrame([], "doc_id bigint, round int, train_logloss double, test_auc double")
     for doc_id in scoring.usable_docs(docs.collected, rows.schema):
